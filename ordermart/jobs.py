@@ -7,12 +7,27 @@ each call builds one lazy plan, so nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import aggregates, quality
-from ordermart.plans import customers, geo, profiling, reports, sellers
+from ordermart.plans import (
+    customers,
+    geo,
+    landing_jobs,
+    learning,
+    pipeline,
+    profiling,
+    reports,
+    sellers,
+)
 from ordermart.plans.models import Models
+from ordermart.session import work_dir
+from ordermart.sources import landing
 from ordermart.sources.schemas import SOURCES
+from ordermart.sources.tables import read_table, table_path
+from ordermart.streaming import jobs as stream_jobs
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -359,3 +374,130 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delivery_days_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_delivery_days_quantiles_by_state(_models(spark, folder).fct_orders)
+
+
+# --- landing drop -------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_lines")
+
+
+def _lake(spark: SparkSession, folder: str, name: str) -> str:
+    """A job's own output folder for one data folder, in shared storage."""
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, f"{name}-{digest}")
+
+
+def typed_landing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.typed_landing_orders(_lines(spark, folder))
+
+
+def typed_landing_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.typed_landing_reviews(_lines(spark, folder))
+
+
+def quarantine_landing_records(spark: SparkSession, folder: str) -> DataFrame:
+    path = _lake(spark, folder, "quarantine")
+    return landing_jobs.quarantine_landing_drop(_lines(spark, folder), path)
+
+
+def ingest_landing_drop(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_jobs.ingest_landing_drop(_lines(spark, folder),
+                                            _lake(spark, folder, "landing-lake"))
+
+
+def merge_landing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return landing_jobs.merge_landing_orders(_lines(spark, folder),
+                                             _lake(spark, folder, "merge-lake"), m.orders)
+
+
+def apply_landing_drop(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return landing_jobs.apply_landing_drop(_lines(spark, folder),
+                                           _lake(spark, folder, "apply-lake"), m.orders,
+                                           m.order_reviews, m.customers, m.order_payments)
+
+
+# --- loading, publishing and the full refresh --------------------------------
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.load_raw_tables(spark, folder)
+
+
+def load_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.load_orders_by_day(_models(spark, folder).orders,
+                                       _lake(spark, folder, "orders-by-day"))
+
+
+def orders_in_date_range(spark: SparkSession, folder: str,
+                         start: str = "2023-11-01", end: str = "2023-11-30") -> DataFrame:
+    path = _lake(spark, folder, "orders-by-day")
+    if not landing_jobs.dataset_exists(spark, path):
+        pipeline.load_orders_by_day(_models(spark, folder).orders, path)
+    return pipeline.orders_in_date_range(spark, path, start, end)
+
+
+def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    pipeline.load_raw_tables(spark, folder)
+    return pipeline.publish_staging_views(spark, pipeline.raw_from_catalog(spark))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The refresh's check report.  Failing checks are reported in the rows
+    (``passed`` false) rather than raised; ``ordermart.plans.pipeline.full_refresh``
+    with ``fail_on_check_failure=True`` is the variant that fails the job."""
+    return pipeline.full_refresh(spark, folder, _lake(spark, folder, "orders-by-day"),
+                                 fail_on_check_failure=False)
+
+
+# --- streaming ----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    root = _lake(spark, folder, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, folder, "stream-orders-by-status")
+    return stream_jobs.stream_orders_by_status(spark, folder, out, chk,
+                                               file_glob=_file_name(folder, "orders"))
+
+
+def stream_purchases_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, folder, "stream-purchases-by-day")
+    return stream_jobs.stream_purchases_by_day(spark, folder,
+                                               _models(spark, folder).order_payments, out, chk,
+                                               file_glob=_file_name(folder, "orders"))
+
+
+def stream_review_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, folder, "stream-review-dedup")
+    return stream_jobs.stream_review_dedup(spark, folder, out, chk,
+                                           file_glob=_file_name(folder, "order_reviews"))
+
+
+def _file_name(folder: str, name: str) -> str:
+    return table_path(folder, name).rsplit("/", 1)[-1]
+
+
+# --- learned models -----------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return learning.customer_segments_kmeans(customers.customer_rfm(m.fct_orders,
+                                                                    m.stg_customers))
+
+
+def low_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return learning.low_review_classifier(m.fct_orders, m.stg_order_items)
+
+
+def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    distances = geo.seller_customer_distance(m.stg_order_items, m.stg_orders, m.stg_customers,
+                                             m.stg_sellers, m.geolocation)
+    examples = learning.delivery_examples(m.stg_orders, m.stg_order_items, m.stg_products,
+                                          m.stg_customers, m.stg_sellers, distances)
+    return learning.delivery_days_regression(examples)

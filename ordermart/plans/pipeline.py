@@ -1,0 +1,127 @@
+"""Load, publish and refresh jobs: raw tables into the catalog, orders by
+purchase day, staging views, stored fact tables and the check report.
+
+``full_refresh`` is the whole batch in one Spark application; every step
+replaces its output, so it can be re-run from the start after a stop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from ordermart.operators import quality
+from ordermart.plans import staging
+from ordermart.plans.marts import fct_order_items, fct_orders
+from ordermart.sources import sinks
+from ordermart.sources.schemas import ORDERS
+from ordermart.sources.tables import STORED_NAMES, read_table
+
+RAW_DATABASE = "ordermart_raw"
+MARTS_DATABASE = "ordermart_marts"
+RAW_TABLES = ("orders", "order_items", "order_payments", "order_reviews", "customers",
+              "sellers", "products", "geolocation", "category_translation")
+
+
+def _counts(spark: SparkSession, frames: dict[str, DataFrame], name_col: str,
+            count_col: str) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(
+        F.lit(name).alias(name_col), count_col) for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy(name_col)
+
+
+def load_raw_tables(spark: SparkSession, folder: str, database: str = RAW_DATABASE) -> DataFrame:
+    """Load the nine source tables of ``folder`` into ``database``, each fully
+    replaced, and return (table_name, row_count) read back from the catalog."""
+    sinks.ensure_database(spark, database)
+    loaded = {}
+    for name in RAW_TABLES:
+        stored = STORED_NAMES[name]
+        sinks.table_truncate_load(read_table(spark, folder, name), f"`{database}`.`{stored}`")
+        loaded[stored] = sinks.source_table_scan(spark, database, stored)
+    return _counts(spark, loaded, "table_name", "row_count")
+
+
+def raw_from_catalog(spark: SparkSession, database: str = RAW_DATABASE) -> dict[str, DataFrame]:
+    return {name: sinks.source_table_scan(spark, database, STORED_NAMES[name])
+            for name in RAW_TABLES}
+
+
+ORDERS_BY_DAY_SCHEMA = StructType(ORDERS.fields + [StructField("order_purchase_date", DateType())])
+
+
+def load_orders_by_day(orders: DataFrame, path: str) -> DataFrame:
+    """Store orders partitioned by purchase day, sorted by status inside a
+    day; return rows per stored day partition (read back)."""
+    date_col = sinks.partitioned_clustered_load(
+        orders, path, "order_purchase_timestamp", ["order_status"],
+        date_col="order_purchase_date", tie_breaker="order_id")
+    stored = orders_by_day_scan(orders.sparkSession, path)
+    return (stored.groupBy(date_col).agg(F.count(F.lit(1)).alias("row_count"))
+            .orderBy(date_col))
+
+
+def orders_by_day_scan(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.parquet_scan(spark, path, ORDERS_BY_DAY_SCHEMA)
+
+
+def orders_in_date_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """Orders whose purchase date lies in [start, end], reading only the
+    matching day partitions (the filter is on the partition column)."""
+    d = F.col("order_purchase_date")
+    return (orders_by_day_scan(spark, path)
+            .where((d >= F.lit(start).cast("date")) & (d <= F.lit(end).cast("date")))
+            .select(*[f.name for f in ORDERS.fields], "order_purchase_date"))
+
+
+def publish_staging_views(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+    """Publish the seven staging models as views; return their row counts."""
+    models = staging.build_staging(raw)
+    for name, df in models.items():
+        sinks.materialize_view(df, name)
+    return _counts(spark, {name: spark.table(name) for name in models}, "view_name", "row_count")
+
+
+def build_marts(spark: SparkSession, models: dict[str, DataFrame],
+                database: str = MARTS_DATABASE) -> dict[str, DataFrame]:
+    """Store both facts as tables in ``database`` and return them read back."""
+    orders_fact = fct_orders(models["stg_orders"], models["stg_customers"],
+                             models["stg_order_payments"], models["stg_order_reviews"])
+    items_fact = fct_order_items(models["stg_order_items"], models["stg_products"],
+                                 models["stg_sellers"], models["stg_orders"])
+    sinks.materialize_table(orders_fact, database, "fct_orders")
+    sinks.materialize_table(items_fact, database, "fct_order_items")
+    return {"fct_orders": sinks.source_table_scan(spark, database, "fct_orders"),
+            "fct_order_items": sinks.source_table_scan(spark, database, "fct_order_items")}
+
+
+def full_refresh(spark: SparkSession, folder: str, orders_by_day_path: str,
+                 raw_database: str = RAW_DATABASE, marts_database: str = MARTS_DATABASE,
+                 fail_on_check_failure: bool = True) -> DataFrame:
+    """Rebuild raw tables, orders by day, staging views and both facts, then
+    evaluate the 34 checks on the fresh tables and return the report.
+
+    With ``fail_on_check_failure`` a failing check raises
+    ``QualityCheckError`` after the marts were written (they stay written).
+    """
+    load_raw_tables(spark, folder, raw_database).collect()
+    raw = raw_from_catalog(spark, raw_database)
+    load_orders_by_day(raw["orders"], orders_by_day_path).collect()
+    publish_staging_views(spark, raw).collect()
+    models = {name: spark.table(name) for name in staging.STAGING_MODELS}
+    facts = build_marts(spark, models, marts_database)
+    report = _stored_report(spark, quality.quality_report({**models, **facts}), marts_database)
+    if fail_on_check_failure:
+        quality.assert_passed(report)
+    return report
+
+
+def _stored_report(spark: SparkSession, report: DataFrame, database: str) -> DataFrame:
+    """Store the check report next to the marts so its figures are computed once."""
+    sinks.materialize_table(report, database, "check_report")
+    return sinks.source_table_scan(spark, database, "check_report").orderBy(
+        "model", "column_name", "check_name")
