@@ -350,7 +350,8 @@ def payment_type_mix(stg_order_payments: DataFrame) -> DataFrame:
     grand = F.sum("total_dec").over(Window.partitionBy())
     return (per_type.select(
         "payment_type", "payments", F.col("total_dec").cast("double").alias("total_value"),
-        F.when(grand != 0, (F.col("total_dec") / grand).cast("double")).alias("value_share"),
+        F.when(grand != 0, F.col("total_dec").cast("double") / grand.cast("double"))
+        .alias("value_share"),
         "orders").orderBy(F.asc_nulls_last("payment_type")))
 
 
