@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ordermart.operators import quality
 from ordermart.plans import staging
 from ordermart.plans.marts import fct_order_items, fct_orders
+from ordermart.session import work_dir
 from ordermart.sources import sinks
 from ordermart.sources.schemas import ORDERS
 from ordermart.sources.tables import STORED_NAMES, read_table
@@ -34,10 +35,15 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame], name_col: str,
     return out.orderBy(name_col)
 
 
+def warehouse_location(spark: SparkSession) -> str:
+    """Folder for the databases this package creates (shared storage)."""
+    return work_dir(spark, "warehouse")
+
+
 def load_raw_tables(spark: SparkSession, folder: str, database: str = RAW_DATABASE) -> DataFrame:
     """Load the nine source tables of ``folder`` into ``database``, each fully
     replaced, and return (table_name, row_count) read back from the catalog."""
-    sinks.ensure_database(spark, database)
+    sinks.ensure_database(spark, database, warehouse_location(spark))
     loaded = {}
     for name in RAW_TABLES:
         stored = STORED_NAMES[name]
@@ -93,8 +99,9 @@ def build_marts(spark: SparkSession, models: dict[str, DataFrame],
                              models["stg_order_payments"], models["stg_order_reviews"])
     items_fact = fct_order_items(models["stg_order_items"], models["stg_products"],
                                  models["stg_sellers"], models["stg_orders"])
-    sinks.materialize_table(orders_fact, database, "fct_orders")
-    sinks.materialize_table(items_fact, database, "fct_order_items")
+    location = warehouse_location(spark)
+    sinks.materialize_table(orders_fact, database, "fct_orders", location)
+    sinks.materialize_table(items_fact, database, "fct_order_items", location)
     return {"fct_orders": sinks.source_table_scan(spark, database, "fct_orders"),
             "fct_order_items": sinks.source_table_scan(spark, database, "fct_order_items")}
 
@@ -122,6 +129,6 @@ def full_refresh(spark: SparkSession, folder: str, orders_by_day_path: str,
 
 def _stored_report(spark: SparkSession, report: DataFrame, database: str) -> DataFrame:
     """Store the check report next to the marts so its figures are computed once."""
-    sinks.materialize_table(report, database, "check_report")
+    sinks.materialize_table(report, database, "check_report", warehouse_location(spark))
     return sinks.source_table_scan(spark, database, "check_report").orderBy(
         "model", "column_name", "check_name")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.scalar import timestamp_to_date
+from ordermart.functions.scalar import month_start, timestamp_to_date
 from ordermart.sources.schemas import SOURCES, TIMESTAMP_FORMAT
 
 
@@ -42,7 +42,7 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def ingest_csv_landing(spark: SparkSession, landing: str, lake: str,
+def ingest_landing(spark: SparkSession, landing: str, lake: str,
                        tables: dict[str, tuple[StructType, str]] = SOURCES) -> dict[str, DataFrame]:
     """Type every registered CSV export under ``landing`` and store each as a
     replaced Parquet dataset ``lake/<table>``.  Unregistered files are
@@ -61,8 +61,12 @@ def ingest_csv_landing(spark: SparkSession, landing: str, lake: str,
     return out
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` if the catalog lacks it, at ``location`` when given
+    (a shared folder, so managed tables never collide with files left by
+    another session)."""
+    where = f" LOCATION '{location.rstrip('/')}/{database}.db'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
 def table_truncate_load(df: DataFrame, table: str) -> None:
@@ -79,26 +83,31 @@ def materialize_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def materialize_table(df: DataFrame, database: str, name: str) -> None:
+def materialize_table(df: DataFrame, database: str, name: str,
+                      location: str | None = None) -> None:
     """Rebuild a stored table in its own namespace."""
-    ensure_database(spark=df.sparkSession, database=database)
+    ensure_database(df.sparkSession, database, location)
     table_truncate_load(df, f"`{database}`.`{name}`")
 
 
 def partitioned_clustered_load(df: DataFrame, path: str, time_col: str,
-                               cluster_by: list[str], date_col: str | None = None,
-                               tie_breaker: str | None = None,
+                               cluster_by: list[str], grain: str = "day",
+                               date_col: str | None = None, tie_breaker: str | None = None,
                                max_records_per_file: int = 5_000_000) -> str:
-    """Store ``df`` partitioned by the calendar date of ``time_col`` and
-    sorted by ``cluster_by`` inside each day, replacing the whole dataset.
+    """Store ``df`` partitioned by the calendar date (``grain="day"``) or the
+    first day of the month (``grain="month"``) of ``time_col``, sorted by
+    ``cluster_by`` inside each partition, replacing the whole dataset.
 
     Rows are range-partitioned on (date, cluster columns, tie breaker) so a
     busy day is split over several writer tasks instead of one, and each
     task writes its days' files already sorted (min/max statistics then skip
     row groups on the cluster columns).  Returns the name of the date column.
     """
-    d = date_col or f"{time_col.rsplit('_', 1)[0]}_date"
-    keyed = df.withColumn(d, timestamp_to_date(time_col))
+    if grain not in ("day", "month"):
+        raise ValueError(f"grain must be 'day' or 'month', not {grain!r}")
+    d = date_col or f"{time_col.rsplit('_', 1)[0]}_{'date' if grain == 'day' else 'month'}"
+    value = timestamp_to_date(time_col) if grain == "day" else month_start(time_col)
+    keyed = df.withColumn(d, value)
     range_keys = [d, *cluster_by] + ([tie_breaker] if tie_breaker else [])
     (keyed.repartitionByRange(*[F.col(c).asc_nulls_last() for c in range_keys])
      .sortWithinPartitions(d, *cluster_by)

@@ -133,3 +133,58 @@ def test_publish_staging_views(spark, odd):
     assert counts["stg_orders"] == jobs.stg_orders(spark, odd).count()
     assert counts["stg_products"] == jobs.stg_products(spark, odd).count()
     assert len(counts) == 7
+
+
+def _write_exports(folder, skip=None):
+    """Made-up CSV exports: a header per table, one order and one review whose
+    comment spans two lines, and an unregistered file."""
+    from ordermart.sources.schemas import SOURCES
+    names = {"orders": "olist_orders_dataset.csv", "order_items": "olist_order_items_dataset.csv",
+             "order_payments": "olist_order_payments_dataset.csv",
+             "order_reviews": "olist_order_reviews_dataset.csv",
+             "customers": "olist_customers_dataset.csv", "sellers": "olist_sellers_dataset.csv",
+             "products": "olist_products_dataset.csv",
+             "geolocation": "olist_geolocation_dataset.csv",
+             "category_translation": "product_category_name_translation.csv"}
+    os.makedirs(folder, exist_ok=True)
+    for table, (schema, _) in SOURCES.items():
+        if table == skip:
+            continue
+        with open(os.path.join(folder, names[table]), "w") as fh:
+            fh.write(",".join(schema.fieldNames()) + "\n")
+            if table == "orders":
+                fh.write('"o1","c1","delivered",2023-01-01 10:00:00,,,,2023-01-10 00:00:00\n')
+            if table == "order_reviews":
+                fh.write('"r1","o1",5,,"bom\nmuito ""bom""",2023-01-11 00:00:00,'
+                         '2023-01-12 00:00:00\n')
+    with open(os.path.join(folder, "notes.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n")
+
+
+def test_ingest_landing_csv_exports(spark, scratch_dir):
+    landing_dir = os.path.join(scratch_dir, "landing")
+    _write_exports(landing_dir)
+    out = sinks.ingest_landing(spark, landing_dir, os.path.join(scratch_dir, "lake"))
+    assert len(out) == 9
+    assert out["orders"].count() == 1
+    review = out["order_reviews"].first()
+    assert review.review_comment_message == 'bom\nmuito "bom"'
+    assert review.review_answer_timestamp is not None
+    missing = os.path.join(scratch_dir, "missing")
+    _write_exports(missing, skip="sellers")
+    try:
+        sinks.ingest_landing(spark, missing, os.path.join(scratch_dir, "lake2"))
+    except FileNotFoundError:
+        return
+    raise AssertionError("a missing export was not reported")
+
+
+def test_month_grain_partitions(spark, odd, scratch_dir):
+    orders = read_table(spark, odd, "orders")
+    path = os.path.join(scratch_dir, "by_month")
+    col = sinks.partitioned_clustered_load(orders, path, "order_purchase_timestamp",
+                                           ["order_status"], grain="month")
+    stored = spark.read.parquet(path)
+    assert col == "order_purchase_month"
+    assert stored.count() == orders.count()
+    assert stored.where(F.dayofmonth(col) != 1).count() == 0
