@@ -28,8 +28,8 @@ def test_load_raw_tables_replaces_and_counts(spark, odd, sf001):
     assert stored.schema == read_table(spark, odd, "orders").schema
 
 
-def test_orders_by_day_and_date_range(spark, odd, scratch_dir):
-    orders = read_table(spark, odd, "orders")
+def test_orders_by_day_and_date_range(spark, data_root, scratch_dir):
+    orders = read_table(spark, f"{data_root}/sf0.001", "orders")
     path = os.path.join(scratch_dir, "orders_by_day")
     counts = pipeline.load_orders_by_day(orders, path)
     assert counts.agg(F.sum("row_count")).first()[0] == orders.count()
@@ -116,16 +116,16 @@ def test_apply_drop_equals_fact_over_merged_inputs(spark, odd, scratch_dir):
     assert got == again == _rows(expected)
 
 
-def test_full_refresh_report_and_failure(spark, odd):
-    report = _rows(jobs.full_refresh(spark, odd))
-    assert report == _rows(jobs.run_quality_checks(spark, odd))
-    assert spark.table("ordermart_marts.fct_orders").count() == jobs.fct_orders(spark, odd).count()
+def test_full_refresh_fails_after_writing_the_marts(spark, odd, scratch_dir):
     from ordermart.operators.quality import QualityCheckError
     try:
-        pipeline.full_refresh(spark, odd, jobs._lake(spark, odd, "orders-by-day"))
+        pipeline.full_refresh(spark, odd, os.path.join(scratch_dir, "orders_by_day"))
+        raise AssertionError("failing checks did not fail the refresh")
     except QualityCheckError:
-        return
-    raise AssertionError("failing checks did not fail the refresh")
+        pass
+    report = _rows(spark.table("ordermart_marts.check_report"))
+    assert report == _rows(jobs.run_quality_checks(spark, odd))
+    assert spark.table("ordermart_marts.fct_orders").count() == jobs.fct_orders(spark, odd).count()
 
 
 def test_publish_staging_views(spark, odd):
