@@ -17,8 +17,8 @@ from ordermart.plans import (
     geo,
     landing_jobs,
     learning,
-    pipeline,
     profiling,
+    refresh,
     reports,
     sellers,
 )
@@ -422,11 +422,11 @@ def apply_landing_drop(spark: SparkSession, folder: str) -> DataFrame:
 # --- loading, publishing and the full refresh --------------------------------
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.load_raw_tables(spark, folder)
+    return refresh.load_raw_tables(spark, folder)
 
 
 def load_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.load_orders_by_day(_models(spark, folder).orders,
+    return refresh.load_orders_by_day(_models(spark, folder).orders,
                                        _lake(spark, folder, "orders-by-day"))
 
 
@@ -434,20 +434,20 @@ def orders_in_date_range(spark: SparkSession, folder: str,
                          start: str = "2023-11-01", end: str = "2023-11-30") -> DataFrame:
     path = _lake(spark, folder, "orders-by-day")
     if not landing_jobs.dataset_exists(spark, path):
-        pipeline.load_orders_by_day(_models(spark, folder).orders, path)
-    return pipeline.orders_in_date_range(spark, path, start, end)
+        refresh.load_orders_by_day(_models(spark, folder).orders, path)
+    return refresh.orders_in_date_range(spark, path, start, end)
 
 
 def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
-    pipeline.load_raw_tables(spark, folder)
-    return pipeline.publish_staging_views(spark, pipeline.raw_from_catalog(spark))
+    refresh.load_raw_tables(spark, folder)
+    return refresh.publish_staging_views(spark, refresh.raw_from_catalog(spark))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh's check report.  Failing checks are reported in the rows
-    (``passed`` false) rather than raised; ``ordermart.plans.pipeline.full_refresh``
+    (``passed`` false) rather than raised; ``ordermart.plans.refresh.full_refresh``
     with ``fail_on_check_failure=True`` is the variant that fails the job."""
-    return pipeline.full_refresh(spark, folder, _lake(spark, folder, "orders-by-day"),
+    return refresh.full_refresh(spark, folder, _lake(spark, folder, "orders-by-day"),
                                  fail_on_check_failure=False)
 
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans import landing_jobs, pipeline
+from ordermart.plans import landing_jobs, refresh
 from ordermart.sources import landing, sinks
 from ordermart.sources.schemas import ORDERS
 from ordermart.sources.tables import read_table
@@ -31,11 +31,11 @@ def test_load_raw_tables_replaces_and_counts(spark, odd, sf001):
 def test_orders_by_day_and_date_range(spark, data_root, scratch_dir):
     orders = read_table(spark, f"{data_root}/sf0.001", "orders")
     path = os.path.join(scratch_dir, "orders_by_day")
-    counts = pipeline.load_orders_by_day(orders, path)
+    counts = refresh.load_orders_by_day(orders, path)
     assert counts.agg(F.sum("row_count")).first()[0] == orders.count()
-    again = pipeline.load_orders_by_day(orders, path)
+    again = refresh.load_orders_by_day(orders, path)
     assert again.agg(F.sum("row_count")).first()[0] == orders.count()
-    nov = pipeline.orders_in_date_range(spark, path, "2023-11-01", "2023-11-30")
+    nov = refresh.orders_in_date_range(spark, path, "2023-11-01", "2023-11-30")
     plan = nov._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_purchase_date" in plan
     expected = (orders.withColumn("order_purchase_date", F.to_date("order_purchase_timestamp"))
@@ -119,7 +119,7 @@ def test_apply_drop_equals_fact_over_merged_inputs(spark, odd, scratch_dir):
 def test_full_refresh_fails_after_writing_the_marts(spark, odd, scratch_dir):
     from ordermart.operators.quality import QualityCheckError
     try:
-        pipeline.full_refresh(spark, odd, os.path.join(scratch_dir, "orders_by_day"))
+        refresh.full_refresh(spark, odd, os.path.join(scratch_dir, "orders_by_day"))
         raise AssertionError("failing checks did not fail the refresh")
     except QualityCheckError:
         pass
