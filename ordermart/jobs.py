@@ -284,6 +284,11 @@ def seller_rank_within_category(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_rank_within_category(_models(spark, folder).fct_order_items)
 
 
+def seller_delivery_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return sellers.seller_delivery_funnel(m.stg_order_items, m.stg_orders)
+
+
 # --- persons ------------------------------------------------------------------
 
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
