@@ -3,15 +3,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.llm import repetition
+from ordermart.llm import packing, repetition, token_files
+from ordermart.llm.scratch import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The tokenizer that the jobs encode with, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind the verdict."""
     scored = repetition.score_documents(_table(spark, folder, "documents"))
@@ -19,3 +28,20 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", *[r[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "n_covered_words", "longest_repeat")])
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, read these back and report where
+    each document is in the whole run of ids, with its checksum."""
+    path = new_folder(spark, "token-ids")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file())
+    read = token_files.read_token_files(spark, path).select(
+        "file", "start_in_file", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+    return read.join(token_files.file_starts(spark, path), "file").select(
+        "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
