@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import packing, repetition, token_files
+from ordermart.llm import packing, repeated_passages, repetition, token_files
 from ordermart.llm.scratch import new_folder
 
 
@@ -45,3 +45,11 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the passages of 35 words that occur again."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    c = cleaned["cleaned"]
+    return cleaned.select("doc_id", c["n_words"].alias("n_words"), c["n_removed"].alias("n_removed"),
+                          F.sha2(c["text"], 256).alias("kept_sha256"))
