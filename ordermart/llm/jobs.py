@@ -8,7 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import packing, repeated_passages, repetition, token_files
+from ordermart.llm import (
+    decontamination,
+    packing,
+    repeated_passages,
+    repetition,
+    site_lines,
+    token_files,
+)
 from ordermart.llm.scratch import new_folder
 
 
@@ -53,3 +60,21 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     c = cleaned["cleaned"]
     return cleaned.select("doc_id", c["n_words"].alias("n_words"), c["n_removed"].alias("n_removed"),
                           F.sha2(c["text"], 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and which items it holds."""
+    found = decontamination.find_benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    c = found["contamination"]
+    return found.select(
+        "doc_id", c["n_words"].alias("n_words"), c["n_hit"].alias("n_hit"),
+        F.size(c["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(c["items"], ","), 256).alias("items_sha256"),
+        c["contaminated"].alias("contaminated"))
+
+
+def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that its source repeats on many pages."""
+    return site_lines.remove_boilerplate(_table(spark, folder, "documents")).select(
+        "doc_id", "source", "text", "lines_removed")

@@ -155,8 +155,11 @@ def score_documents(docs: DataFrame, text: str = "text", into: str = "repetition
     an empty table gives an empty one, and a column already named ``into`` is replaced.
     """
     r = F.col(into)
-    base_failed = (r.n_words < min_words) | (r.n_repeat_words > max_triple_share * r.n_words)
-    repeats = (r.n_covered_words <= max_covered_share * r.n_words) & (r.longest_repeat <= max_repeat_words)
+    def share(words: Column) -> Column:
+        return F.coalesce(F.try_divide(words, r.n_words), F.lit(0.0))
+
+    base_failed = (r.n_words < min_words) | (share(r.n_repeat_words) > max_triple_share)
+    repeats = (share(r.n_covered_words) <= max_covered_share) & (r.longest_repeat <= max_repeat_words)
     return (docs.withColumn(into, repetition_report(F.col(text), min_repeat))
             .withColumn(into, r.withField("base_failed", base_failed)
                         .withField("kept", ~base_failed & repeats)))
