@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import (
     decontamination,
+    near_duplicates,
     packing,
     repeated_passages,
     repetition,
@@ -78,3 +79,8 @@ def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that its source repeats on many pages."""
     return site_lines.remove_boilerplate(_table(spark, folder, "documents")).select(
         "doc_id", "source", "text", "lines_removed")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other: the first document of each group."""
+    return near_duplicates.similarity_components(_table(spark, folder, "documents"))
