@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import (
     decontamination,
+    licences,
     near_duplicates,
     packing,
     repeated_passages,
     repetition,
+    secrets,
     site_lines,
     token_files,
 )
@@ -84,3 +86,28 @@ def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other: the first document of each group."""
     return near_duplicates.similarity_components(_table(spark, folder, "documents"))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and where it does so."""
+    found = licences.find_licences(_table(spark, folder, "documents"))
+    phrases = F.filter("places", lambda p: p["template"] < len(licences.PHRASES))
+    starts = F.transform(phrases, lambda p: p["at"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        licences.labels(phrases).alias("base_labels"), licences.labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    kinds = ("assign", "access", "hex")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(secrets.span_list(F.col("secrets"), kinds), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
