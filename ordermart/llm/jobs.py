@@ -13,6 +13,7 @@ from ordermart.llm import (
     licences,
     near_duplicates,
     packing,
+    quality_model,
     repeated_passages,
     repetition,
     secrets,
@@ -111,3 +112,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in kinds],
                         F.sha2(secrets.span_list(F.col("secrets"), kinds), 256).alias("base_sha256"),
                         secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well formed and how civil each document is, learnt from heuristics and from
+    the documents that reviewers have judged."""
+    judged = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.min("quality").alias("form"), (1 - F.max("toxic")).alias("civility"))
+    scored = quality_model.score_documents(_table(spark, folder, "documents"), judged)
+    return scored.select("doc_id", "scores.*")
