@@ -13,7 +13,6 @@ Everything runs as built-in column expressions inside the scan; nothing is shuff
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -40,7 +39,7 @@ class Rule:
 RULES = (
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
-    Rule("hex", r"[0-9a-f]+", 24),
+    Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]+", 40),
@@ -107,31 +106,25 @@ def may_match(lower_text: Column, pattern: str) -> Column:
 
 # --- positions of matches -------------------------------------------------------
 
-def _running_sums(values: Column, block: int = 512) -> Column:
-    """Sums of an array up to each element, in blocks so that long arrays stay cheap."""
-    def sums(part: Column, start: Column) -> Column:
-        return F.aggregate(part, F.array(start.cast("long")),
-                           lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
-
-    blocks = F.when(F.size(values) > 0, F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")),
-        lambda b: F.slice(values, b * block + 1, block))).otherwise(F.array().cast("array<array<long>>"))
-    totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda a, x: a + x))
-    starts = sums(totals, F.lit(0))
-    return F.flatten(F.transform(blocks, lambda b, i: F.slice(sums(b, F.get(starts, i)), 2, block)))
-
-
 def match_spans(text: Column, rule: Rule, number: int) -> Column:
     """Leftmost matches that don't overlap, as code points with an exclusive end."""
-    # each match begins where the last one ended, so the pieces tell all positions
+    # each match begins where the last one ended, so the lengths of the pieces tell all positions
     pieces = F.lit(rf"(?s)\G(.*?)({rule.pattern})")
-    gaps, wholes, values = (F.transform(F.regexp_extract_all(text, pieces, F.lit(group)), lambda s: F.length(s).cast("long"))
-                            for group in (1, 2, 2 + rule.value))
-    ends = _running_sums(F.zip_with(gaps, wholes, lambda a, b: a + b))
-    spans = F.transform(ends, lambda end, i: F.struct(
-        (end - F.get(wholes, i)).alias("start"), F.lit(number).alias("rule"), end.alias("end"),
-        F.lit(rule.kind).alias("kind"), F.get(values, i).alias("size")))
-    return F.transform(F.filter(spans, lambda s: s["size"] >= rule.shortest), lambda s: s.dropFields("size"))
+    gaps, wholes, values = (F.regexp_extract_all(text, pieces, F.lit(group)) for group in (1, 2, 2 + rule.value))
+    sizes = F.zip_with(F.zip_with(gaps, wholes, lambda gap, whole: F.struct(
+        F.length(gap).cast("long").alias("gap"), F.length(whole).cast("long").alias("whole"))),
+        values, lambda piece, value: piece.withField("value", F.length(value)))
+
+    def add(done: Column, piece: Column) -> Column:
+        start = done["at"] + piece["gap"]
+        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), (start + piece["whole"]).alias("end"),
+                        F.lit(rule.kind).alias("kind"))
+        return F.struct((start + piece["whole"]).alias("at"), F.when(
+            piece["value"] >= rule.shortest, F.concat(done["spans"], F.array(span).cast(SPANS))
+        ).otherwise(done["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    return F.aggregate(sizes, nothing, add, lambda done: done["spans"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets",
@@ -149,9 +142,8 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets",
     for number, rule in enumerate(rules):
         candidate = may_match(F.lower(column), rule.pattern)
         if not trigram_query(rule.pattern):
-            run = re.sub(r"\+$", f"{{{rule.shortest},}}", rule.pattern)
-            candidate = column.rlike(run)  # the full scan
-        found.append(F.when(candidate, match_spans(column, rule, number).cast(SPANS)).otherwise(none))
+            candidate = column.rlike(rule.pattern)  # the full scan
+        found.append(F.when(candidate, match_spans(column, rule, number)).otherwise(none))
     return docs.withColumn(into, F.array_sort(F.concat(*found)))
 
 
