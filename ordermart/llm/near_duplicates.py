@@ -256,3 +256,14 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
     named = stored(labelled.join(smallest, "component").select("set_id", "component_id"), "components")
     return (sized.join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents with the smallest id of each group of similar ones, with their own columns.
+
+    Rows with the same id are the same document and stay or go together; so are those
+    without id, which stay if any of them is not linked to a document with one."""
+    groups = similarity_components(docs, doc_id=doc_id, text=text, **options)
+    first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                   .select(F.col("doc_id").alias("_first")).distinct(), "first-documents")
+    return docs.join(first, docs[doc_id].eqNullSafe(first["_first"]), "left_semi")
