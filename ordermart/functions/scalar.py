@@ -96,6 +96,11 @@ def money_sum(c: ColumnOrName, scale: int = 2) -> Column:
     return F.sum(_col(c).cast(f"decimal(18,{scale})")).cast("double")
 
 
+def ratio(num: Column, den: Column) -> Column:
+    """num / den as double; NULL when den is 0 or NULL."""
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
 def non_negative(c: ColumnOrName) -> Column:
     """True for amounts >= 0.  NULL and NaN are false (NaN >= 0 holds in Spark)."""
     col = _col(c)

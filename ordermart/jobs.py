@@ -17,6 +17,7 @@ from ordermart.plans import (
     geo,
     landing_jobs,
     learning,
+    products,
     profiling,
     refresh,
     reports,
@@ -83,11 +84,11 @@ def review_score_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).fct_orders
+    return refresh.store_fact(_models(spark, folder).fct_orders, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).fct_order_items
+    return refresh.store_fact(_models(spark, folder).fct_order_items, "fct_order_items")
 
 
 # --- checks -------------------------------------------------------------------
@@ -140,7 +141,9 @@ def check_review_score_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_check_models(_models(spark, folder)))
+    """All checks, over the staging models and freshly stored facts."""
+    staged = _models(spark, folder).staging_models()
+    return quality.quality_report({**staged, **refresh.build_marts(spark, staged)})
 
 
 # --- reports ------------------------------------------------------------------
@@ -381,6 +384,24 @@ def approx_delivery_days_quantiles_by_state(spark: SparkSession, folder: str) ->
     return profiling.approx_delivery_days_quantiles_by_state(_models(spark, folder).fct_orders)
 
 
+def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return products.category_price_bands(_models(spark, folder).fct_order_items)
+
+
+def product_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_revenue_concentration(_models(spark, folder).stg_order_items)
+
+
+def customer_repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return customers.customer_repeat_interval(m.stg_orders, m.stg_customers)
+
+
+def delivery_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return sellers.delivery_lanes(m.stg_order_items, m.stg_orders, m.stg_sellers, m.stg_customers)
+
+
 # --- landing drop -------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,6 +445,11 @@ def apply_landing_drop(spark: SparkSession, folder: str) -> DataFrame:
                                            m.order_reviews, m.customers, m.order_payments)
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_jobs.order_history(_lines(spark, folder), _lake(spark, folder, "history-lake"),
+                                      _models(spark, folder).orders)
+
+
 # --- loading, publishing and the full refresh --------------------------------
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,8 +464,7 @@ def load_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def orders_in_date_range(spark: SparkSession, folder: str,
                          start: str = "2023-11-01", end: str = "2023-11-30") -> DataFrame:
     path = _lake(spark, folder, "orders-by-day")
-    if not landing_jobs.dataset_exists(spark, path):
-        refresh.load_orders_by_day(_models(spark, folder).orders, path)
+    refresh.load_orders_by_day(_models(spark, folder).orders, path)
     return refresh.orders_in_date_range(spark, path, start, end)
 
 
@@ -463,27 +488,26 @@ def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
     return f"{root}/output", f"{root}/checkpoint"
 
 
+def _arriving(folder: str, name: str) -> str:
+    """A source table as a stream's path: a glob matches a single file and a folder of parts."""
+    parent, _, stored = table_path(folder, name).rpartition("/")
+    return f"{parent}/{{{stored}}}"
+
+
 def stream_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = _stream_dirs(spark, folder, "stream-orders-by-status")
-    return stream_jobs.stream_orders_by_status(spark, folder, out, chk,
-                                               file_glob=_file_name(folder, "orders"))
+    return stream_jobs.stream_orders_by_status(spark, _arriving(folder, "orders"), out, chk)
 
 
 def stream_purchases_by_day(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = _stream_dirs(spark, folder, "stream-purchases-by-day")
-    return stream_jobs.stream_purchases_by_day(spark, folder,
-                                               _models(spark, folder).order_payments, out, chk,
-                                               file_glob=_file_name(folder, "orders"))
+    return stream_jobs.stream_purchases_by_day(spark, _arriving(folder, "orders"),
+                                               _models(spark, folder).order_payments, out, chk)
 
 
 def stream_review_dedup(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = _stream_dirs(spark, folder, "stream-review-dedup")
-    return stream_jobs.stream_review_dedup(spark, folder, out, chk,
-                                           file_glob=_file_name(folder, "order_reviews"))
-
-
-def _file_name(folder: str, name: str) -> str:
-    return table_path(folder, name).rsplit("/", 1)[-1]
+    return stream_jobs.stream_review_dedup(spark, _arriving(folder, "order_reviews"), out, chk)
 
 
 # --- learned models -----------------------------------------------------------

@@ -1,19 +1,19 @@
 """Jobs over a landing drop: ingest it, quarantine bad records, merge its
 orders into the orders table and apply it to the order fact table.
 
-The lake is a folder of Parquet datasets (``orders``, ``order_reviews``,
-``fct_orders``, ``quarantine``).  Each job replaces what it writes, so a drop
-applied twice leaves the same tables as applied once.  Where a job rewrites
-a dataset it also reads, the new content is first materialized with a
-reliable checkpoint (in the cluster's checkpoint folder), which cuts the
-lineage back to the old files before they are replaced.
+The lake is a folder of Parquet datasets.  It keeps every landed record by the file
+it came from and builds ``orders``, ``order_reviews`` and ``fct_orders`` from the source
+tables and these records on each run, as a new version beside the last one.  So new
+source rows show, earlier drops stay, and a drop applied twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from ordermart.plans.marts import fct_orders
 from ordermart.plans.staging import (
@@ -22,14 +22,12 @@ from ordermart.plans.staging import (
     stg_order_reviews,
     stg_orders,
 )
-from ordermart.session import checkpoint_dir
 from ordermart.sources import landing, sinks
 from ordermart.sources.schemas import LANDING_KINDS, ORDER_REVIEWS, ORDERS
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 REVIEW_COLUMNS = [f.name for f in ORDER_REVIEWS.fields]
-LANDING_SOURCE = "landing_file"
-BASE_SOURCE = ""
+LANDING_SOURCE = "landing_file"  # partition column of the landed records
 
 
 def landing_kinds_present(lines: DataFrame) -> set[str]:
@@ -82,76 +80,80 @@ def merge_orders(orders: DataFrame, landing_orders: DataFrame) -> DataFrame:
     return kept.select(*ORDER_COLUMNS).unionByName(winners.select(*ORDER_COLUMNS))
 
 
-def _replace_dataset(df: DataFrame, path: str, partition_by: str | None = None,
-                     reads_target: bool = True) -> None:
-    """Overwrite a dataset; when ``df`` reads the target itself, its rows are
-    first frozen in a reliable checkpoint."""
-    if reads_target:
-        checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
-
-
-def lake_orders(spark: SparkSession, lake: str, initial: DataFrame) -> DataFrame:
-    """The lake's orders dataset, created from ``initial`` on first use."""
-    path = f"{lake.rstrip('/')}/orders"
-    if not dataset_exists(spark, path):
-        sinks.parquet_overwrite(initial.select(*ORDER_COLUMNS), path)
-    return sinks.parquet_scan(spark, path, ORDERS)
-
-
-def lake_reviews(spark: SparkSession, lake: str, initial: DataFrame) -> DataFrame:
-    """The lake's reviews dataset (partitioned by the landing file a row came
-    from, the base load having an empty name), created on first use."""
-    path = f"{lake.rstrip('/')}/order_reviews"
-    if not dataset_exists(spark, path):
-        (initial.select(*REVIEW_COLUMNS).withColumn(LANDING_SOURCE, F.lit(BASE_SOURCE))
-         .write.mode("overwrite").partitionBy(LANDING_SOURCE).parquet(path))
-    return spark.read.parquet(path)
-
-
-def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def merge_landing_orders(lines: DataFrame, lake: str, initial_orders: DataFrame) -> DataFrame:
-    """Merge the drop's orders into ``lake/orders`` in place; return the merged table."""
+def landed(lines: DataFrame, lake: str, kind: str) -> DataFrame:
+    """All typed records of one kind that landed so far, this drop's included.
+
+    ``lake/landed_<kind>`` has a partition for each landing file.  A drop replaces the
+    partitions of its own files only, so applying it again adds nothing and earlier
+    drops stay, also if the job stops half-way.
+    """
     spark = lines.sparkSession
-    current = lake_orders(spark, lake, initial_orders)
-    merged = merge_orders(current, landing.typed_landing_orders(lines))
-    _replace_dataset(merged, f"{lake.rstrip('/')}/orders")
-    return sinks.parquet_scan(spark, f"{lake.rstrip('/')}/orders", ORDERS)
+    path = f"{lake.rstrip('/')}/landed_{kind}"
+    schema = LANDING_KINDS[kind][0]
+    (landing.typed_records(lines, kind).withColumn(LANDING_SOURCE, F.col("file_name"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(LANDING_SOURCE).parquet(path))
+    return spark.read.parquet(path).select("file_name", "record_line", *schema.fieldNames())
 
 
-def append_landing_reviews(lines: DataFrame, lake: str, initial_reviews: DataFrame) -> DataFrame:
-    """Add the drop's reviews to ``lake/order_reviews``.  Rows are stored in
-    the partition of their landing file, and re-applying a drop overwrites
-    exactly those partitions, so nothing is appended twice."""
-    spark = lines.sparkSession
-    lake_reviews(spark, lake, initial_reviews)
-    drop = (landing.typed_landing_reviews(lines)
-            .select(*REVIEW_COLUMNS, F.col("file_name").alias(LANDING_SOURCE)))
-    _replace_dataset(drop, f"{lake.rstrip('/')}/order_reviews", partition_by=LANDING_SOURCE,
-                     reads_target=False)
-    return spark.read.parquet(f"{lake.rstrip('/')}/order_reviews").select(*REVIEW_COLUMNS)
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the dataset at ``path`` and read it back.
+
+    Each version is a folder of its own below ``path`` and is listed in ``path/complete``
+    once it is written, so readers have the last whole version at any time.  Old
+    versions stay.
+    """
+    spark = df.sparkSession
+    version = f"version={time.time_ns():020d}"
+    df.write.parquet(f"{path.rstrip('/')}/{version}")
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/complete")
+    return newest(spark, path, df.schema)
+
+
+def newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The last complete version of a published dataset."""
+    last = spark.read.text(f"{path.rstrip('/')}/complete").agg(F.max("value")).first()[0]
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{last}")
+
+
+def merge_landing_orders(lines: DataFrame, lake: str, orders: DataFrame) -> DataFrame:
+    """Merge all landed orders into ``orders``, store the result as the newest version
+    of ``lake/orders`` and return it."""
+    merged = merge_orders(orders.select(*ORDER_COLUMNS), landed(lines, lake, "orders"))
+    return publish(merged, f"{lake.rstrip('/')}/orders")
+
+
+def append_landing_reviews(lines: DataFrame, lake: str, reviews: DataFrame) -> DataFrame:
+    """``reviews`` with all landed reviews, stored as the newest version of ``lake/order_reviews``."""
+    both = reviews.select(*REVIEW_COLUMNS).unionByName(landed(lines, lake, "order_reviews").select(*REVIEW_COLUMNS))
+    return publish(both, f"{lake.rstrip('/')}/order_reviews")
 
 
 def apply_landing_drop(lines: DataFrame, lake: str, orders: DataFrame, reviews: DataFrame,
                        customers: DataFrame, payments: DataFrame) -> DataFrame:
     """Merge the drop's orders, add its reviews and rebuild ``lake/fct_orders``."""
-    spark = lines.sparkSession
     merged_orders = merge_landing_orders(lines, lake, orders)
     all_reviews = append_landing_reviews(lines, lake, reviews)
     fact = fct_orders(stg_orders(merged_orders), stg_customers(customers),
                       stg_order_payments(payments), stg_order_reviews(all_reviews))
-    path = f"{lake.rstrip('/')}/fct_orders"
-    sinks.parquet_overwrite(fact, path)
-    return sinks.parquet_scan(spark, path)
+    return publish(fact, f"{lake.rstrip('/')}/fct_orders")
+
+
+def order_history(lines: DataFrame, lake: str, orders: DataFrame) -> DataFrame:
+    """Every version of an order, oldest first: its source rows, then its landed records.
+
+    A record equal to the version before it adds none.  The history is stored as the
+    newest version of ``lake/order_history``."""
+    columns = F.struct(*ORDER_COLUMNS)
+    versions = (orders.select(*ORDER_COLUMNS).distinct()
+                .select("*", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("record_line"))
+                .unionByName(landed(lines, lake, "orders").withColumnRenamed("file_name", "source_file"))
+                .where(F.col("order_id").isNotNull()))
+    order = Window.partitionBy("order_id")
+    by_age = order.orderBy("source_file", "record_line", *ORDER_COLUMNS)  # source rows have no file and come first
+    kept = (versions.withColumn("_before", F.lag(columns).over(by_age))
+            .where(F.col("source_file").isNull() | ~columns.eqNullSafe(F.col("_before")))
+            .withColumn("version", F.row_number().over(by_age))
+            .withColumn("is_current", F.col("version") == F.count(F.lit(1)).over(order)))
+    return publish(kept.select(*ORDER_COLUMNS, "version", "source_file", "is_current"),
+                   f"{lake.rstrip('/')}/order_history")

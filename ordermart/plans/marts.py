@@ -7,7 +7,10 @@ leaves hash-partitioned on ``order_id`` and consumers that join or group on
 ``order_id`` need no further exchange.
 
 ``fct_order_items``: one row per staged item line with its English category,
-seller location and the order's purchase date and status.
+seller location and the order's purchase date and status.  Sellers are joined
+first and orders last: the result is then partitioned by ``order_id``, and an
+aggregate per seller adds an exchange of partial sums.  In the other order one
+task would get all lines of the busiest seller.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def fct_orders(stg_orders: DataFrame, stg_customers: DataFrame,
 
 def fct_order_items(stg_order_items: DataFrame, stg_products: DataFrame,
                     stg_sellers: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    with_order = join_item_order(stg_order_items, stg_orders)
-    with_product = join_item_product(with_order, stg_products)
-    with_seller = join_item_seller(with_product, stg_sellers)
-    return with_seller.select(*FCT_ORDER_ITEMS_COLUMNS)
+    with_seller = join_item_seller(stg_order_items, stg_sellers)
+    with_product = join_item_product(with_seller, stg_products)
+    with_order = join_item_order(with_product, stg_orders)
+    return with_order.select(*FCT_ORDER_ITEMS_COLUMNS)

@@ -35,11 +35,15 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, null share and distinct non-null values.
 
     The table is unpivoted into (column, value-as-text) cells and grouped
-    once; each column's distinct values are the non-null groups.
+    once; each column's distinct values are the non-null groups.  Adding zero
+    makes -0.0 the same text as 0.0, which is the same value.
     """
+    def value(name: str, dtype: str):
+        return F.col(name) + F.lit(0.0).cast(dtype) if dtype in ("double", "float") else F.col(name)
+
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in df.columns])).alias("cell")
+        F.struct(F.lit(c).alias("column_name"), value(c, t).cast("string").alias("value"))
+        for c, t in df.dtypes])).alias("cell")
     groups = (df.select(cells).select("cell.column_name", "cell.value")
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     per_col = groups.groupBy("column_name").agg(
@@ -73,8 +77,7 @@ def duplicate_review_ids(order_reviews: DataFrame) -> DataFrame:
     """Review ids filed against two or more distinct non-null orders."""
     return (order_reviews.groupBy("review_id")
             .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("rows"))
-            .where(F.col("orders") >= 2)
-            .orderBy("review_id"))
+            .where(F.col("orders") >= 2))
 
 
 def untranslated_categories(products: DataFrame, category_translation: DataFrame) -> DataFrame:
@@ -88,22 +91,17 @@ def untranslated_categories(products: DataFrame, category_translation: DataFrame
 def review_words_by_score(order_reviews: DataFrame) -> DataFrame:
     """Word occurrences and reviews containing the word, per review score.
 
-    Each review row gets an id before its words are exploded, so the second
-    count is per row even for repeated rows.
+    A word's first place in its message counts for the review, so partial counts
+    for each score and word are all that is shuffled.
     """
-    reviews = (order_reviews.where(F.col("order_id").isNotNull()
-                                   & F.col("review_score").between(1, 5)
-                                   & F.col("review_comment_message").isNotNull())
-               .select("review_score", "review_comment_message")
-               .withColumn("row_id", F.monotonically_increasing_id()))
-    words = reviews.select("review_score", "row_id",
-                           F.explode(normalized_words(F.col("review_comment_message")))
-                           .alias("word"))
-    per_row = words.groupBy("review_score", "word", "row_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per_row.groupBy("review_score", "word")
-            .agg(F.sum("n").cast("long").alias("occurrences"),
-                 F.count(F.lit(1)).alias("reviews"))
-            .orderBy("review_score", "word"))
+    reviews = order_reviews.where(F.col("order_id").isNotNull()
+                                  & F.col("review_score").between(1, 5)
+                                  & F.col("review_comment_message").isNotNull())
+    listed = reviews.select("review_score", normalized_words(F.col("review_comment_message")).alias("words"))
+    words = listed.select("review_score", F.inline(F.transform("words", lambda word, i: F.struct(
+        word.alias("word"), (F.array_position("words", word) == i + 1).alias("first")))))
+    return (words.groupBy("review_score", "word")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("reviews")))
 
 
 def product_pairs_together(stg_order_items: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -121,8 +119,7 @@ def product_pairs_together(stg_order_items: DataFrame, min_orders: int = 2) -> D
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders)
-            .orderBy(F.desc("orders"), "product_a", "product_b"))
+            .where(F.col("orders") >= min_orders))
 
 
 def approx_top_products(stg_order_items: DataFrame, support: float = 0.01) -> DataFrame:

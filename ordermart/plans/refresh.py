@@ -43,11 +43,11 @@ def warehouse_location(spark: SparkSession) -> str:
 def load_raw_tables(spark: SparkSession, folder: str, database: str = RAW_DATABASE) -> DataFrame:
     """Load the nine source tables of ``folder`` into ``database``, each fully
     replaced, and return (table_name, row_count) read back from the catalog."""
-    sinks.ensure_database(spark, database, warehouse_location(spark))
     loaded = {}
     for name in RAW_TABLES:
         stored = STORED_NAMES[name]
-        sinks.table_truncate_load(read_table(spark, folder, name), f"`{database}`.`{stored}`")
+        sinks.table_truncate_load(read_table(spark, folder, name), database, stored,
+                                  warehouse_location(spark))
         loaded[stored] = sinks.source_table_scan(spark, database, stored)
     return _counts(spark, loaded, "table_name", "row_count")
 
@@ -99,11 +99,13 @@ def build_marts(spark: SparkSession, models: dict[str, DataFrame],
                              models["stg_order_payments"], models["stg_order_reviews"])
     items_fact = fct_order_items(models["stg_order_items"], models["stg_products"],
                                  models["stg_sellers"], models["stg_orders"])
-    location = warehouse_location(spark)
-    sinks.materialize_table(orders_fact, database, "fct_orders", location)
-    sinks.materialize_table(items_fact, database, "fct_order_items", location)
-    return {"fct_orders": sinks.source_table_scan(spark, database, "fct_orders"),
-            "fct_order_items": sinks.source_table_scan(spark, database, "fct_order_items")}
+    return {"fct_orders": store_fact(orders_fact, "fct_orders", database),
+            "fct_order_items": store_fact(items_fact, "fct_order_items", database)}
+
+
+def store_fact(fact: DataFrame, name: str, database: str = MARTS_DATABASE) -> DataFrame:
+    """Replace the stored fact table ``name`` and return it read back."""
+    return sinks.materialize_table(fact, database, name, warehouse_location(fact.sparkSession))
 
 
 def full_refresh(spark: SparkSession, folder: str, orders_by_day_path: str,
@@ -129,6 +131,5 @@ def full_refresh(spark: SparkSession, folder: str, orders_by_day_path: str,
 
 def _stored_report(spark: SparkSession, report: DataFrame, database: str) -> DataFrame:
     """Store the check report next to the marts so its figures are computed once."""
-    sinks.materialize_table(report, database, "check_report", warehouse_location(spark))
-    return sinks.source_table_scan(spark, database, "check_report").orderBy(
+    return sinks.materialize_table(report, database, "check_report", warehouse_location(spark)).orderBy(
         "model", "column_name", "check_name")

@@ -20,18 +20,14 @@ from ordermart.functions.scalar import (
     is_late,
     money_sum,
     month_start,
+    ratio,
 )
 from ordermart.operators.aggregates import payments_per_order
 
 
-def _ratio(num: Column, den: Column) -> Column:
-    """num / den as double; NULL when den is 0 or NULL."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def _share_of_total(col: str, partition: list[str] | None = None) -> Column:
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return _ratio(F.col(col), F.sum(col).over(w))
+    return ratio(F.col(col), F.sum(col).over(w))
 
 
 # --- category revenue -------------------------------------------------------
@@ -153,7 +149,7 @@ def late_delivery_rate_by_state(fct_orders: DataFrame) -> DataFrame:
     return (delivered.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("delivered_orders"),
                  F.count_if(late).alias("late_orders"))
-            .withColumn("late_rate", _ratio(F.col("late_orders"), F.col("delivered_orders")))
+            .withColumn("late_rate", ratio(F.col("late_orders"), F.col("delivered_orders")))
             .orderBy(F.asc_nulls_last("customer_state")))
 
 
@@ -197,7 +193,7 @@ def freight_share_by_state(fct_order_items: DataFrame, fct_orders: DataFrame) ->
                  money_sum("total_item_value").alias("total"),
                  F.avg("freight_value").alias("avg_freight"))
             .select("customer_state", "items", "freight", "total",
-                    _ratio(F.col("freight"), F.col("total")).alias("freight_share"),
+                    ratio(F.col("freight"), F.col("total")).alias("freight_share"),
                     "avg_freight")
             .orderBy(F.asc_nulls_last("customer_state")))
 
@@ -209,7 +205,7 @@ def same_state_sales_share(fct_order_items: DataFrame, fct_orders: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("items"),
                  F.count_if(F.col("seller_state") == F.col("customer_state"))
                  .alias("same_state_items"))
-            .withColumn("same_state_share", _ratio(F.col("same_state_items"), F.col("items")))
+            .withColumn("same_state_share", ratio(F.col("same_state_items"), F.col("items")))
             .orderBy("seller_state"))
 
 
@@ -219,7 +215,7 @@ def category_share_by_state(fct_order_items: DataFrame, fct_orders: DataFrame) -
                 .agg(money_sum("price").alias("revenue"), F.count(F.lit(1)).alias("items")))
     state_total = F.sum(F.col("revenue").cast("decimal(28,2)")).over(
         Window.partitionBy("customer_state")).cast("double")
-    return (per_cell.withColumn("share", _ratio(F.col("revenue"), state_total))
+    return (per_cell.withColumn("share", ratio(F.col("revenue"), state_total))
             .orderBy(F.asc_nulls_last("customer_state"),
                      F.asc_nulls_last("product_category_name_english")))
 
@@ -253,7 +249,7 @@ def review_score_by_delivery_lateness(fct_orders: DataFrame) -> DataFrame:
                  F.avg(score).alias("avg_review_score"),
                  F.count_if(score <= 2).alias("low"))
             .select("delivery_class", "orders", "reviewed_orders", "avg_review_score",
-                    _ratio(F.col("low"), F.col("reviewed_orders")).alias("low_score_share"))
+                    ratio(F.col("low"), F.col("reviewed_orders")).alias("low_score_share"))
             .orderBy("delivery_class"))
 
 
@@ -283,7 +279,7 @@ def cancellation_rate_by_category(fct_order_items: DataFrame,
     return (fct_order_items.where(F.col("order_status").isNotNull())
             .groupBy("product_category_name_english")
             .agg(F.count(F.lit(1)).alias("items"), F.count_if(lost).alias("lost_items"))
-            .withColumn("lost_rate", _ratio(F.col("lost_items"), F.col("items")))
+            .withColumn("lost_rate", ratio(F.col("lost_items"), F.col("items")))
             .orderBy(F.asc_nulls_last("product_category_name_english")))
 
 
@@ -320,8 +316,7 @@ def payment_item_reconciliation(stg_order_items: DataFrame, stg_order_payments:
             .select("order_id",
                     F.col("items_dec").cast("double").alias("items_total"),
                     F.col("paid_dec").cast("double").alias("paid_total"),
-                    diff.cast("double").alias("difference"))
-            .orderBy("order_id"))
+                    diff.cast("double").alias("difference")))
 
 
 def orders_without_payment(stg_orders: DataFrame, stg_order_payments: DataFrame) -> DataFrame:

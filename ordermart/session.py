@@ -6,7 +6,6 @@ settings that are still unset, so a cluster's own configuration always wins.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -71,24 +70,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own outputs (lake datasets, stream checkpoints).
+    """A folder for a job's own outputs (lake datasets, tables, stream checkpoints).
 
-    It lives under ``spark.ordermart.workDir`` when set, else under the
-    checkpoint folder, so it is shared storage on a cluster.
+    It lies under ``spark.ordermart.workDir`` when set, else in the folder that
+    ``spark.checkpoint.dir`` names, so it is shared storage on a cluster and the
+    same one in every session: tables and stream state outlive a run.
     """
-    root = spark.conf.get("spark.ordermart.workDir", None) or checkpoint_dir(spark)
+    root = spark.conf.get("spark.ordermart.workDir", None)
+    if not root:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = f"{configured.rstrip('/')}/ordermart" if configured else checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-filesystem helpers."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

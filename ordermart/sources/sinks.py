@@ -69,9 +69,18 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def table_truncate_load(df: DataFrame, table: str) -> None:
-    """Create or fully replace a catalog table with ``df``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+def table_truncate_load(df: DataFrame, database: str, name: str, location: str) -> None:
+    """Create or fully replace the catalog table ``database.name`` with ``df``.
+
+    The rows are files below ``location`` and the table is a name for them, so a
+    session with an empty catalog takes up the table where another one left it.
+    """
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/{database}.db/{name}"
+    ensure_database(spark, database, location)
+    parquet_overwrite(df, path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(f"`{database}`.`{name}`")
 
 
 def source_table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
@@ -83,11 +92,10 @@ def materialize_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def materialize_table(df: DataFrame, database: str, name: str,
-                      location: str | None = None) -> None:
-    """Rebuild a stored table in its own namespace."""
-    ensure_database(df.sparkSession, database, location)
-    table_truncate_load(df, f"`{database}`.`{name}`")
+def materialize_table(df: DataFrame, database: str, name: str, location: str) -> DataFrame:
+    """Rebuild a stored table in its own namespace and return it read back."""
+    table_truncate_load(df, database, name, location)
+    return source_table_scan(df.sparkSession, database, name)
 
 
 def partitioned_clustered_load(df: DataFrame, path: str, time_col: str,

@@ -1,6 +1,8 @@
 """Jobs that write: loads, partitioned orders, ingest, merge, apply, refresh."""
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -139,13 +141,13 @@ def _write_exports(folder, skip=None):
     """Made-up CSV exports: a header per table, one order and one review whose
     comment spans two lines, and an unregistered file."""
     from ordermart.sources.schemas import SOURCES
-    names = {"orders": "olist_orders_dataset.csv", "order_items": "olist_order_items_dataset.csv",
-             "order_payments": "olist_order_payments_dataset.csv",
-             "order_reviews": "olist_order_reviews_dataset.csv",
-             "customers": "olist_customers_dataset.csv", "sellers": "olist_sellers_dataset.csv",
-             "products": "olist_products_dataset.csv",
-             "geolocation": "olist_geolocation_dataset.csv",
-             "category_translation": "product_category_name_translation.csv"}
+    names = {"orders": "orders_dataset.csv", "order_items": "order_items_dataset.csv",
+             "order_payments": "order_payments_dataset.csv",
+             "order_reviews": "order_reviews_dataset.csv",
+             "customers": "customers_dataset.csv", "sellers": "sellers_dataset.csv",
+             "products": "products_dataset.csv",
+             "geolocation": "geolocation_dataset.csv",
+             "category_translation": "category_name_translation.csv"}
     os.makedirs(folder, exist_ok=True)
     for table, (schema, _) in SOURCES.items():
         if table == skip:
@@ -188,3 +190,66 @@ def test_month_grain_partitions(spark, odd, scratch_dir):
     assert col == "order_purchase_month"
     assert stored.count() == orders.count()
     assert stored.where(F.dayofmonth(col) != 1).count() == 0
+
+
+def _drop(spark, file_name, *orders):
+    """A made-up landing file of orders: (id, status)."""
+    rows = [(file_name, 1, "header")]
+    rows += [(file_name, i + 2, f'"{o}","c","{status}",2024-01-01 10:00:00,,,,') for i, (o, status) in enumerate(orders)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+def test_earlier_drops_and_new_source_rows_are_merged(spark, odd, scratch_dir, monkeypatch):
+    source = read_table(spark, odd, "orders").where("order_id IS NOT NULL").distinct().limit(3)
+    first, second = (_drop(spark, f"m{m}/orders_dataset_0.csv", *x) for m, x in (
+        (1, [("new1", "created"), ("new2", "created")]), (2, [("new2", "shipped")])))
+    landing_jobs.merge_landing_orders(first, scratch_dir, source)
+    with monkeypatch.context() as m:  # the job stops after the drop has landed
+        m.setattr(landing_jobs, "publish", lambda df, path: 1 / 0)
+        try:
+            landing_jobs.merge_landing_orders(second, scratch_dir, source)
+        except ZeroDivisionError:
+            pass
+    last = landing_jobs.newest(spark, f"{scratch_dir}/orders", ORDERS)
+    assert last.where("order_id LIKE 'new%'").count() == 2
+    more = source.unionByName(_one_more(source))
+    rows = landing_jobs.merge_landing_orders(second, scratch_dir, more).collect()
+    assert {r.order_id: r.order_status for r in rows if r.order_id.startswith("new")} == \
+        {"new1": "created", "new2": "shipped"}
+    assert "added later" in {r.order_id for r in rows} and len(rows) == source.count() + 3
+
+
+def _one_more(orders):
+    return orders.limit(1).withColumn("order_id", F.lit("added later"))
+
+
+def test_order_history(spark, odd, scratch_dir):
+    source = _one_more(read_table(spark, odd, "orders").where("order_status = 'delivered'"))
+    source = source.unionByName(source)
+    landed = _drop(spark, "m1/orders_dataset_0.csv", ("added later", "created"), ("added later", "created"), ("n", "created"))
+    for _ in range(2):
+        rows = landing_jobs.order_history(landed, scratch_dir, source).collect()
+        assert sorted((r.order_id, r.version, r.order_status, r.source_file, r.is_current) for r in rows) == [
+            ("added later", 1, "delivered", None, False),
+            ("added later", 2, "created", "m1/orders_dataset_0.csv", True),
+            ("n", 1, "created", "m1/orders_dataset_0.csv", True)]
+
+
+def test_tables_and_streams_outlive_a_session(spark, data_root, scratch_dir):
+    script = """
+import sys
+from ordermart import jobs
+from ordermart.session import build_session
+spark = build_session("local[4]", extra={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": sys.argv[2],
+                                         "spark.sql.warehouse.dir": sys.argv[3]})
+for job in (jobs.load_raw_tables, jobs.stream_review_dedup, jobs.fct_orders):
+    rows = sorted(map(str, job(spark, sys.argv[1]).collect()))
+    print("RESULT", job.__name__, len(rows), hashlib.sha1("".join(rows).encode()).hexdigest())
+"""
+    def run(n):
+        out = subprocess.run([sys.executable, "-c", "import hashlib" + script, f"{data_root}/sf0.001",
+                              f"{scratch_dir}/shared", f"{scratch_dir}/warehouse-{n}"],
+                             capture_output=True, text=True, cwd=os.path.dirname(os.path.dirname(__file__)))
+        return [line for line in out.stdout.splitlines() if line.startswith("RESULT")]
+    first = run(1)
+    assert len(first) == 3 and first == run(2)

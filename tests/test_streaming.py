@@ -6,8 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.sources.schemas import ORDER_REVIEWS, ORDERS
-from ordermart.sources.tables import read_table
+from ordermart.sources.schemas import ORDER_REVIEWS
+from ordermart.sources.tables import read_table, table_path
 from ordermart.streaming import jobs as stream_jobs
 
 
@@ -71,13 +71,33 @@ def test_review_dedup_emits_each_id_once(spark, odd, scratch_dir):
     assert got.schema == spark.createDataFrame([], ORDER_REVIEWS).schema
 
 
-def test_landing_lines_of_files(spark):
-    # made-up whole-file rows: one file ending with a line break, one without
-    files = spark.createDataFrame(
-        [("file:/land/drop/orders_dataset_0001.csv", "h\na\nb\n"),
-         ("file:/land/drop/orders_dataset_0002.csv", "h\n\nc")], "path string, value string")
-    got = _rows(stream_jobs.landing_lines_of_files(files, "/land"))
-    assert got == [("drop/orders_dataset_0001.csv", 1, "h"), ("drop/orders_dataset_0001.csv", 2, "a"),
-                   ("drop/orders_dataset_0001.csv", 3, "b"), ("drop/orders_dataset_0002.csv", 1, "h"),
-                   ("drop/orders_dataset_0002.csv", 2, ""), ("drop/orders_dataset_0002.csv", 3, "c")]
-    assert ORDERS.fieldNames()[0] == "order_id"
+def test_ingest_reads_a_file_in_splits(spark, scratch_dir):
+    # a made-up export large enough for several splits, with a comment over two lines
+    head = "order_id,customer_id,order_status,a,b,c,d,e"
+    rows = [f'"o{i}","c{i}","two\nlines {i}",2024-01-01 10:00:00,,,,' for i in range(3000)]
+    land = os.path.join(scratch_dir, "land", "drop")
+    os.makedirs(land)
+    for n, part in enumerate((rows[:2900], rows[2900:])):
+        with open(os.path.join(land, f"orders_dataset_{n:04d}.csv"), "w", newline="") as f:
+            f.write("\n".join([head, *part]) + "\n" * n)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = stream_jobs.stream_ingest_landing(spark, os.path.join(scratch_dir, "land"),
+                                                os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "chk"))
+        found = {r.order_id: (r.file_name, r.record_line, r.order_status) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {f"o{i}": (f"drop/orders_dataset_{i // 2900:04d}.csv", 2 + 2 * (i % 2900), f"two\nlines {i}")
+                     for i in range(3000)}
+
+
+def test_registered_streams_see_tables_stored_as_folders(spark, odd, scratch_dir):
+    for name in ("orders", "order_payments", "order_reviews"):
+        _split_into_files(read_table(spark, odd, name), table_path(scratch_dir, name), 3)
+    orders = read_table(spark, odd, "orders")
+    assert sum(r.orders for r in jobs.stream_orders_by_status(spark, scratch_dir).collect()) == orders.count()
+    assert _rows(jobs.stream_purchases_by_day(spark, scratch_dir)) == _rows(jobs.stream_purchases_by_day(spark, odd))
+    assert jobs.stream_review_dedup(spark, scratch_dir).count() == jobs.stream_review_dedup(spark, odd).count() > 0
+    orders.limit(5).write.mode("append").parquet(table_path(scratch_dir, "orders"))
+    assert sum(r.orders for r in jobs.stream_orders_by_status(spark, scratch_dir).collect()) == orders.count() + 5
