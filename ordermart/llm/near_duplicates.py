@@ -6,15 +6,20 @@ then passages that many documents quote bring together only documents that consi
 of little else.
 
 1. Documents with equal sets are one node from here on.
-2. An n-gram among the first ones of several nodes makes them candidates.  The
-   smallest such node names the block, so the dozens of n-grams that near copies
-   share put them into a few common blocks and not into one for each n-gram.
+2. An n-gram among the first ones of several nodes makes them candidates.  Of these
+   nodes, the smallest n-gram hash that any has names the block.  Near copies mostly
+   have it in common, so the dozens of n-grams that they share put them into one or
+   two blocks and not into one for each n-gram.
 3. Inside a block the sets are stored in a prefix tree, most common n-grams first.
    One walk over the tree compares all sets of the block: what a path has in common
    with each of them is counted once for all sets below it, and a subtree is left as
    soon as its path, or what remains of it, rules out the similarity for every set.
    A block of many documents is dealt over cells that compare two parts of it each.
-4. Links join into connected components.
+4. That is done twice.  First with the ``SKETCH`` smallest hashes of each set, which
+   is little to move, and with a third of the similarity: a similar pair fails that
+   less often than once in 10**10.  What is joined forms a cluster, each set is in one
+   at most, and only these texts are fetched and compared in full.
+5. Links join into connected components.
 
 No pair is written out: a cell returns a tree of links, at most one for each member.
 """
@@ -35,6 +40,7 @@ SLOTS = 1 << 18        # of the frequency table, whatever the size of the corpus
 CELL_SETS = 512        # sets that one part of a large block has at most, about
 CELL_ELEMENTS = 1 << 20
 MATRIX_BYTES = 1 << 25
+SKETCH = 64
 
 
 # --- n-gram sets ----------------------------------------------------------------
@@ -61,19 +67,26 @@ def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_sizes(text: Column, size: int) -> Column:
-    """A struct of ``n_shingles`` and ``set_id``, a 64-bit hash of the whole set."""
+    """A struct of ``n_shingles``, ``set_id`` and ``sketch``, 32 bits of each of the
+    smallest elements.  The id has 32 bits of the smallest element and 32 of the whole
+    set; only near copies can differ in the latter alone."""
     def measure(column: pa.Array) -> pa.Array:
-        n, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        n, ids, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
         for texts in text_chunks(column):
             grams, first = ngram_sets(texts, size)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
             n.append(np.diff(first))
-            ids.append(mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)))
+            whole = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
+            smallest = np.append(grams, np.uint64(0))[first[:-1]]  # the elements of a text are in order
+            ids.append((smallest >> np.uint64(32) << np.uint64(32)) | (whole >> np.uint64(32)))
+            low = grams.astype(np.uint32)
+            sketches += [low[a:min(a + SKETCH, b)].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64))], ["n_shingles", "set_id"])
+            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(sketches, pa.binary())],
+            ["n_shingles", "set_id", "sketch"])
 
     measure.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(measure, "n_shingles long, set_id long").asNondeterministic()(text)
+    return F.arrow_udf(measure, "n_shingles long, set_id long, sketch binary").asNondeterministic()(text)
 
 
 def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
@@ -116,20 +129,6 @@ def first_elements(text: Column, size: int, similarity: float, classes: Broadcas
     return F.arrow_udf(choose, "array<long>").asNondeterministic()(text)
 
 
-def whole_sets(text: Column, size: int) -> Column:
-    """All n-gram hashes of each text, 8 bytes each."""
-    def pack(column: pa.Array) -> pa.Array:
-        out = []
-        for texts in text_chunks(column):
-            grams, first = ngram_sets(texts, size)
-            raw = grams.tobytes()
-            out += [raw[8 * a:8 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-        return pa.array(out, pa.binary())
-
-    pack.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(pack, "binary").asNondeterministic()(text)
-
-
 # --- the prefix tree ------------------------------------------------------------
 
 def linked(sets: list[np.ndarray], stored_sets: np.ndarray, probes: np.ndarray, similarity: float) -> np.ndarray:
@@ -195,11 +194,25 @@ def linked(sets: list[np.ndarray], stored_sets: np.ndarray, probes: np.ndarray,
     return label
 
 
-def _join_cell(similarity: float):
+def _sets_of_texts(size: int):
+    def read(column: pa.ChunkedArray) -> list[np.ndarray]:
+        sets = []
+        for texts in text_chunks(column):
+            grams, first = ngram_sets(texts, size)
+            sets += np.split(grams, first[1:-1])
+        return sets
+    return read
+
+
+def _sketches(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint32) for x in column]
+
+
+def _join_cell(read, similarity: float):
     def join(cell: pa.Table) -> pa.Table:
         ids, at = np.unique(cell["set_id"].to_numpy(), return_index=True)  # a repeated row gives its set twice
         cell = cell.take(pa.array(at))
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cell["elements"]]
+        sets = read(cell["content"])
         part = cell["part"].to_numpy()
         one, other = (np.flatnonzero(part == cell[c][0].as_py()) for c in ("i", "j"))
         label = linked(sets, one, other, similarity) if len(one) and len(other) else np.arange(len(ids))
@@ -210,6 +223,21 @@ def _join_cell(similarity: float):
 
 # --- the corpus -----------------------------------------------------------------
 
+def _links(members: DataFrame, sets: DataFrame, read, similarity: float) -> DataFrame:
+    """Compare the sets of each block and return joined ones as ``a``, ``b``.
+
+    ``members`` has ``set_id``, ``block`` and ``n``; ``sets`` has ``set_id`` and its ``content``,
+    from which ``read`` makes the elements."""
+    parts = members.groupBy("block").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_ELEMENTS)).cast("int").alias("parts"))
+    cells = (members.join(stored(parts, "parts"), "block")
+             .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("set_id", "block", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "part"))
+    return (sets.select("set_id", "content").join(stored(cells, "cells"), "set_id")
+            .groupBy("block", "i", "j").applyInArrow(_join_cell(read, similarity), "a long, b long"))
+
+
 def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.75, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles`` and ``component_id``, the
@@ -226,35 +254,28 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
         "doc_id", "set.*", F.xxhash64("doc_id", "text").alias("row_key")), "set-sizes")
     nodes = stored(sized.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"),
-        F.first("n_shingles").alias("n")), "sets")
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("content")), "sets")
 
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), size))
     elements = (texts.withColumn("set", set_sizes(F.col("text"), size))
                 .select("set.set_id", F.explode(first_elements(F.col("text"), size, similarity, classes)).alias("element")))
-    shared = (elements.groupBy("element").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last"))
-              .where("block < last").select("element", "block"))
+    shared = (elements.groupBy("element").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+              .where("low < high").select("element", F.shiftright("low", 32).alias("block")))
     members = stored(elements.join(stored(shared, "shared-elements"), "element").select("set_id", "block").distinct()
-                     .join(nodes, "set_id"), "blocks")
-
-    parts = members.groupBy("block").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_ELEMENTS)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    cells = (members.join(parts, "block").withColumn("part", part)
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("row_key", F.struct("set_id", "block", F.least("part", "with").alias("i"),
-                                         F.greatest("part", "with").alias("j"), "part").alias("cell"))
-             .groupBy("row_key").agg(F.collect_list("cell").alias("cells")))
-    wanted = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).join(stored(cells, "cells"), "row_key")
-    links = (wanted.select("cells", whole_sets(F.col("text"), size).alias("elements"))
-             .select(F.explode("cells").alias("cell"), "elements").select("cell.*", "elements")
-             .groupBy("block", "i", "j").applyInArrow(_join_cell(similarity), "a long, b long"))
+                     .join(nodes.select("set_id", F.least("n", F.lit(SKETCH)).alias("n")), "set_id"), "blocks")
+    clusters = connected_components(_links(members, nodes, _sketches, similarity / 3))
+    chosen = stored(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "block")
+                    .join(nodes.select("set_id", "row_key", "n"), "set_id"), "clusters")
+    sets = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).join(chosen.select("row_key", "set_id"), "row_key")
+    links = _links(chosen.drop("row_key"), stored(sets.select("set_id", F.col("text").alias("content")), "candidates"),
+                   _sets_of_texts(size), similarity)
 
     component = connected_components(links)
     labelled = nodes.join(component, nodes.set_id == component.node, "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = stored(labelled.join(smallest, "component").select("set_id", "component_id"), "components")
-    return (sized.join(named, "set_id", "left")
+    return (sized.drop("sketch").join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

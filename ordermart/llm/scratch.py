@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared work folder that no other run uses."""
@@ -16,8 +18,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back: later steps neither compute it
-    again nor depend on the executors that computed it."""
+    again nor depend on the executors that computed it.  Shuffle files of the write are
+    removed when it ends, since nothing reads them after that."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
