@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from ordermart.functions.scalar import non_negative
 
 
-def project_columns(df: DataFrame, columns: list[str | Column]) -> DataFrame:
-    """Select, order and alias columns."""
-    return df.select(*columns)
-
-
 def all_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions, F.lit(True))
 

@@ -36,3 +36,15 @@ def test_item_scan_pushes_filters_and_prunes_columns(spark, sf001):
 def test_rank_within_category_limits_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.seller_rank_within_category(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_lines_of_a_seller_are_summed_before_they_meet(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.top_sellers_by_revenue(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    after_joins = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange hashpartitioning(seller_id" in after_joins
+    assert "partial_" in after_joins[after_joins.index("Exchange hashpartitioning(seller_id"):]
