@@ -36,6 +36,7 @@ from ordermart.llm.text_arrays import (
 )
 
 BUCKETS = 1 << 17
+BATCH = 1000
 AGAINST, SILENT, FOR = 0, 1, 2
 MOST_WRONG = 0.005  # share of good texts that a heuristic votes against at most
 
@@ -72,9 +73,8 @@ def _text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     same[1:] = w.hashes[1:] == w.hashes[:-1]
     same[w.first[:-1][w.counts > 0]] = 0
     marks = np.concatenate([[0], np.cumsum(ALPHANUMERIC[texts.data])])
-    distinct = np.unique(np.stack([w.text_of.astype(np.uint64), w.hashes]), axis=1)[0].astype(np.int64) \
-        if len(w.hashes) else np.zeros(0, np.int64)
-    distinct = np.maximum(np.bincount(distinct, minlength=len(texts)), 1)
+    one_each = np.unique(w.hashes ^ mix(w.text_of.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+    distinct = np.bincount(w.text_of[one_each], minlength=len(texts))
     return {"monotony": np.sqrt(w.counts) / (distinct + 3), "symbols": share(b"#*$%&|<>", n), "capitals": share(letters[:26], np.maximum(share(letters, 1), 1)),
             "exclamations": share(b"!", n), "repeats": per_text_sum(same, w.first) / n,
             "bare_marks": per_text_sum(marks[w.ends] == marks[w.starts], w.first) / n}
@@ -156,21 +156,28 @@ class Scorer:
 
 def fit(ids: np.ndarray, first: np.ndarray, target: np.ndarray, steps: int = 300, penalty: float = 1e-2,
         least_texts: int = 5) -> Scorer:
-    """Logistic regression on soft labels; both classes weigh the same, and features
+    """Logistic regression on soft labels in small batches; both classes weigh the same, and features
     of fewer than ``least_texts`` texts are left out."""
     rows = np.repeat(np.arange(len(target)), np.diff(first))
     used = np.bincount(ids, minlength=BUCKETS) >= least_texts
     rows, ids = rows[used[ids]], ids[used[ids]]
-    balance = target / max(target.sum(), 1) + (1 - target) / max((1 - target).sum(), 1)
-    balance /= max(balance.sum(), 1e-9)
+    first = np.searchsorted(rows, np.arange(len(target) + 1))
+    balance = target / max(target.sum(), 1e-9) + (1 - target) / max((1 - target).sum(), 1e-9)
+    balance *= len(target) / balance.sum()
+    order = np.random.default_rng(0).permutation(len(target))
     weights, bias = np.zeros(BUCKETS), 0.0
     mean, square = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(rows, weights[ids], len(target)) + bias
-        error = balance * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - target)
-        slope = np.append(np.bincount(ids, error[rows], BUCKETS) + penalty * weights / 10, error.sum())
+        batch = np.take(order, np.arange(step * BATCH, (step + 1) * BATCH), mode="wrap")[:len(target)]
+        sizes = first[batch + 1] - first[batch]
+        at = np.repeat(first[batch] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        own, chosen = np.repeat(np.arange(len(batch)), sizes), ids[at]
+        margin = np.bincount(own, weights[chosen], len(batch)) + bias
+        error = balance[batch] * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - target[batch]) / len(batch)
+        slope = np.append(np.bincount(chosen, error[own], BUCKETS) + penalty * weights / 10, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-4)
+        rate = 0.05 * min(1.0, 2 * (1 - step / (steps + 1)))
+        move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-4)
         weights, bias = weights - move[:-1], bias - move[-1]
     return Scorer(weights.astype(np.float32), float(bias))
 
@@ -187,7 +194,11 @@ def _per_text(function, result: str):
 
 def _vote_combination(votes) -> Column:
     """The votes of each text as the digits of a number to base three."""
-    return _per_text(lambda texts: pa.array(votes(texts) @ 3 ** np.arange(votes(texts).shape[1])), "long")
+    def combine(texts: Texts) -> pa.Array:
+        found = votes(texts)
+        return pa.array(found @ 3 ** np.arange(found.shape[1]))
+
+    return _per_text(combine, "long")
 
 
 def _listed(texts: Texts) -> pa.Array:
