@@ -39,6 +39,7 @@ BUCKETS = 1 << 17
 BATCH = 1000
 AGAINST, SILENT, FOR = 0, 1, 2
 MOST_WRONG = 0.005  # share of good texts that a heuristic votes against at most
+REVIEWERS_MOST_WRONG = 0.0005  # the same for reviewers, who also know abuse that no list has
 
 # Share of a text, per word or per letter, from which a heuristic votes against it,
 # and up to which it votes for it.
@@ -121,21 +122,25 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def label_posteriors(votes: np.ndarray, counts: np.ndarray, judged: np.ndarray, rounds: int = 100) -> np.ndarray:
     """For each combination of votes how likely its texts are good.
 
-    ``judged`` has the reviewers' verdict on it or ``SILENT``; a verdict stands.  The
-    estimate starts from the assumption that one vote against a text is right."""
-    good = np.where((votes == AGAINST).any(1), 0.001, 0.999)
-    good = np.select([judged == AGAINST, judged == FOR], [0.001, 0.999], good)
+    ``judged`` has the reviewers' verdict on it or ``SILENT``, and counts as one more
+    voter.  The estimate starts from the assumption that one vote against a text is right."""
+    voters = [*((votes[:, i], MOST_WRONG) for i in range(votes.shape[1])), (judged, REVIEWERS_MOST_WRONG)]
+    good = np.where((votes == AGAINST).any(1) | (judged == AGAINST), 0.001, 0.999)
     for _ in range(rounds):
         score = np.zeros((2, len(votes)))
         for side, weight in enumerate((counts * (1 - good), counts * good)):
             score[side] = np.log(weight.sum() + 1)
-            for labeller in votes.T:
+            for labeller, most_wrong in voters:
                 given = np.bincount(labeller, weight, 3) + 0.1
-                given /= given.sum()
+                if labeller is judged:  # that nobody judged a text says nothing about it
+                    given /= given[AGAINST] + given[FOR]
+                    given[SILENT] = 1
+                else:
+                    given /= given.sum()
                 if side:  # else a group of bad texts that one heuristic finds would pass for good
-                    given[AGAINST] = min(given[AGAINST], MOST_WRONG)
+                    given[AGAINST] = min(given[AGAINST], most_wrong)
                 score[side] += np.log(given)[labeller]
-        new = np.where(judged == SILENT, 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50))), good)
+        new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
         if np.abs(new - good).max() < 1e-6:
             break
         good = new
@@ -217,8 +222,7 @@ def train(texts: DataFrame, voted: DataFrame, labellers: int, sample: int = 10_0
     codes, verdicts, n = np.array(sorted((r["votes"], r["judged"], r["count"]) for r in counts)).T
     good = label_posteriors(codes[:, None] // 3 ** np.arange(labellers) % 3, n, verdicts)
 
-    usable = voted.where(F.col("judged") != SILENT) if (verdicts != SILENT).any() else voted
-    drawn = usable.orderBy(F.xxhash64("doc_id")).limit(sample)  # so few rows that every task can have them
+    drawn = voted.orderBy(F.xxhash64("doc_id")).limit(sample)  # so few rows that every task can have them
     rows = texts.join(F.broadcast(drawn), "doc_id").select(
         "votes", "judged", _per_text(_listed, "array<int>")("text").alias("ids")).toArrow()
     ids = rows["ids"].combine_chunks()

@@ -44,3 +44,21 @@ def test_odd_rows_without_judgements(texts):
     kept = {r.doc_id: r.kept for r in rows}
     assert all(kept[i] for i in range(3, 124)) and not any(kept[i] for i in range(124, len(values)))
     assert quality_model.score_documents(docs.limit(0)).count() == 0
+
+
+def test_heuristics_count_beside_judgements(spark, texts):
+    # the abusive words are made up for the test; nobody has judged a text that holds them
+    rng = random.Random(5)
+    prose = [" ".join(f"{rng.choice('abcdef')}{rng.randrange(900)}" for _ in range(80)) for _ in range(150)]
+    docs = texts([*prose, *[f"{p} you pathetic idiot" for p in prose[:20]], *["spam " * 90] * 9])
+    judged = spark.createDataFrame([(i, 1, 1) for i in range(60)], "doc_id long, form int, civility int")
+    kept = {r.doc_id: r.kept for r in quality_model.score_documents(docs, judged).select("doc_id", "scores.*").collect()}
+    assert all(kept[i] for i in range(150)) and not any(kept[i] for i in range(150, 179))
+
+
+def test_verdicts_can_be_outvoted():
+    # four voters that agree on 300 bad texts, ten of which a verdict calls good
+    votes = np.array([[FOR] * 4, [FOR] * 4, [AGAINST] * 4, [AGAINST] * 4, [AGAINST] * 4])
+    judged = np.array([SILENT, FOR, SILENT, AGAINST, FOR])
+    found = quality_model.label_posteriors(votes, np.array([5000, 2000, 150, 140, 10]), judged)
+    assert (found > 0.5).tolist() == [True, True, False, False, False]
