@@ -4,24 +4,63 @@ For each site, the number of different pages with a line is divided by the numbe
 its different pages.  A line above the limit goes from every page of that site, and
 stays on sites where it is rare.
 
-Pages of the same site with the same text count once, so a text that was copied many
-times is not taken for boilerplate.  Lines are compared by a 64-bit hash without outer
+Pages of the same site with the same text count once, and so does a group of near
+copies, so a text that was copied many times is not taken for boilerplate.  A page is a
+near copy if most of a sample of its five-word phrases are on several pages of the site;
+the first of these phrases in hash order names its group.  Copies that lack this phrase
+take the next one, so a group has a few names at most, whatever its size.  A page that
+consists almost only of menus and notices is a near copy of others like it.
+
+Lines are compared by a 64-bit hash without outer
 blanks.  The lines found are few: on average each page has them all at most, so a site
 has no more than its lines per page divided by the limit.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.near_duplicates import ngram_sets
 from ordermart.llm.scratch import stored
+from ordermart.llm.text_arrays import text_chunks
+
+PHRASES = 64         # of a page that are compared, those with the smallest hashes
+COPIED_SHARE = 0.75  # of them that other pages have, from which a page is a near copy
 
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _phrases(text: Column) -> Column:
+    """The smallest hashes of the five-word runs of a text, in order."""
+    def choose(column: pa.Array) -> pa.Array:
+        chosen, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for texts in text_chunks(column):
+            grams, first = ngram_sets(texts, 5)
+            n = np.diff(first)
+            chosen.append(grams[np.arange(len(grams)) - np.repeat(first[:-1], n) < PHRASES])
+            counts.append(np.minimum(n, PHRASES))
+        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chosen).view(np.int64)))
+
+    choose.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return F.arrow_udf(choose, "array<long>").asNondeterministic()(text)
+
+
+def _near_copies(pages: DataFrame, min_pages: int) -> DataFrame:
+    """``page`` and ``group`` of the pages that are near copies of others."""
+    phrases = pages.select("page", F.size("phrases").alias("n"), F.posexplode("phrases").alias("at", "phrase"), "site")
+    phrases = phrases.select("page", "n", "at", F.xxhash64("site", "phrase").alias("phrase"))
+    common = phrases.groupBy("phrase").count().where(F.col("count") >= max(2, min_pages / 2)).select("phrase")
+    return (phrases.join(stored(common, "common-phrases"), "phrase").groupBy("page", "n")
+            .agg(F.count(F.lit(1)).alias("copied"), F.min_by("phrase", "at").alias("group"))
+            .where(F.col("copied") >= COPIED_SHARE * F.col("n")).select("page", "group"))
+
+
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
                       max_share: float = 0.05, min_pages: int = 10) -> DataFrame:
     """``site`` and ``lines``, the hashes of the lines to remove there.
@@ -29,10 +68,13 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
     A line needs at least ``min_pages`` different pages, else every line of a small
     site would be common.  Blank lines are never boilerplate.
     """
-    page = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
-    lines = page.select("site", "page", F.explode(F.array_distinct(F.transform(
-        F.split("text", "\n"), lambda line: F.when(F.btrim(line, F.lit(" \t\r")) != "", _line_hash(line)))
-    )).alias("line")).where("line IS NOT NULL")
+    page = pages.select(F.col(site).alias("site"), F.xxhash64(site, text).alias("page"), _phrases(F.col(text)).alias("phrases"),
+                        F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.when(
+                            F.btrim(line, F.lit(" \t\r")) != "", _line_hash(line)))).alias("lines"))
+    page = stored(page.groupBy("page").agg(*[F.first(c).alias(c) for c in ("site", "phrases", "lines")]), "pages")
+    page = (page.select("site", "page", "lines").join(stored(_near_copies(page, min_pages), "near-copies"), "page", "left")
+            .select("site", F.coalesce("group", "page").alias("page"), "lines"))
+    lines = page.select("site", "page", F.explode("lines").alias("line")).where("line IS NOT NULL")
     common = (lines.groupBy("site", "line").agg(F.count_distinct("page").alias("with_line"))
               .where(F.col("with_line") >= min_pages))
     totals = page.groupBy("site").agg(F.count_distinct("page").alias("pages"))

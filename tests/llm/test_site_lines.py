@@ -43,3 +43,18 @@ def test_equals_brute_force(spark):
 
 def test_an_empty_table(texts):
     assert remove_boilerplate(texts(["x"]).limit(0)).count() == 0
+
+
+def test_near_copies_count_as_one_page(texts):
+    rng = random.Random(7)
+
+    def lines(n):
+        return [" ".join(f"w{rng.randrange(10 ** 5)}" for _ in range(10)) for _ in range(n)]
+
+    copied = lines(20)
+    values = ["\n".join(["home about contact", *lines(20)]) for _ in range(200)]
+    for _ in range(100):
+        words = [[w if rng.random() > 0.02 else f"x{rng.randrange(10 ** 6)}" for w in x.split()] for x in copied]
+        values.append("\n".join(["home about contact", *map(" ".join, words)]))
+    found = remove_boilerplate(texts(values)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: t.split("\n", 1)[1] for i, t in enumerate(values)}
