@@ -67,26 +67,25 @@ def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_sizes(text: Column, size: int) -> Column:
-    """A struct of ``n_shingles``, ``set_id`` and ``sketch``, 32 bits of each of the
-    smallest elements.  The id has 32 bits of the smallest element and 32 of the whole
-    set; only near copies can differ in the latter alone."""
+    """A struct of ``n_shingles``, ``set_id``, a 64-bit hash of the whole set, ``smallest``,
+    its smallest element, and ``sketch``, 32 bits of each of the smallest elements."""
     def measure(column: pa.Array) -> pa.Array:
-        n, ids, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
+        n, ids, smallest, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
         for texts in text_chunks(column):
             grams, first = ngram_sets(texts, size)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
             n.append(np.diff(first))
-            whole = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
-            smallest = np.append(grams, np.uint64(0))[first[:-1]]  # the elements of a text are in order
-            ids.append((smallest >> np.uint64(32) << np.uint64(32)) | (whole >> np.uint64(32)))
+            ids.append(mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)))
+            smallest.append(np.append(grams, np.uint64(0))[first[:-1]])  # the elements of a text are in order
             low = grams.astype(np.uint32)
             sketches += [low[a:min(a + SKETCH, b)].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(sketches, pa.binary())],
-            ["n_shingles", "set_id", "sketch"])
+            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64)),
+             pa.array(np.concatenate(smallest).view(np.int64)), pa.array(sketches, pa.binary())],
+            ["n_shingles", "set_id", "smallest", "sketch"])
 
     measure.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(measure, "n_shingles long, set_id long, sketch binary").asNondeterministic()(text)
+    return F.arrow_udf(measure, "n_shingles long, set_id long, smallest long, sketch binary").asNondeterministic()(text)
 
 
 def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
@@ -251,16 +250,17 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sized = stored(texts.withColumn("set", set_sizes(F.col("text"), size)).select(
-        "doc_id", "set.*", F.xxhash64("doc_id", "text").alias("row_key")), "set-sizes")
+        "doc_id", "set.n_shingles", "set.set_id", "set.sketch", F.xxhash64("doc_id", "text").alias("row_key")), "set-sizes")
     nodes = stored(sized.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"),
         F.first("n_shingles").alias("n"), F.first("sketch").alias("content")), "sets")
 
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), size))
     elements = (texts.withColumn("set", set_sizes(F.col("text"), size))
-                .select("set.set_id", F.explode(first_elements(F.col("text"), size, similarity, classes)).alias("element")))
-    shared = (elements.groupBy("element").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low < high").select("element", F.shiftright("low", 32).alias("block")))
+                .select("set.set_id", "set.smallest", F.explode(first_elements(F.col("text"), size, similarity, classes)).alias("element")))
+    shared = (elements.groupBy("element").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
+                                                F.min("smallest").alias("block"))
+              .where("low < high").select("element", "block"))
     members = stored(elements.join(stored(shared, "shared-elements"), "element").select("set_id", "block").distinct()
                      .join(nodes.select("set_id", F.least("n", F.lit(SKETCH)).alias("n")), "set_id"), "blocks")
     clusters = connected_components(_links(members, nodes, _sketches, similarity / 3))

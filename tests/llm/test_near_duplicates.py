@@ -77,3 +77,10 @@ def test_an_empty_table_and_repeated_rows(texts):
     assert near_duplicates.similarity_components(docs.limit(0)).count() == 0
     rows = near_duplicates.similarity_components(docs.unionByName(docs)).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+
+
+def test_a_common_quote_does_not_make_sets_equal(texts):
+    # both have the same smallest element, and hashes of the whole set with the same upper half
+    docs = texts(["to be or not 4675 w53573", "to be or not 4675 w211971"])
+    rows = near_duplicates.similarity_components(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 1)]
