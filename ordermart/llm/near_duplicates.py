@@ -17,7 +17,7 @@ of little else.
    A block of many documents is dealt over cells that compare two parts of it each.
 4. That is done twice.  First with the ``SKETCH`` smallest hashes of each set, which
    is little to move, and with a third of the similarity: a similar pair fails that
-   less often than once in 10**10.  What is joined forms a cluster, each set is in one
+   about once in 8 * 10**8 if one set contains the other.  What is joined forms a cluster, each set is in one
    at most, and only these texts are fetched and compared in full.
 5. Links join into connected components.
 
