@@ -2,10 +2,8 @@
 
 Most patterns can only match where certain three-character strings occur.  They are
 derived from the pattern as a Boolean query: all trigrams of a word, of any one word
-among alternatives.  The postings of the trigrams that the rules ask for are kept as
-bitmaps over the documents, one Boolean column for each, next to the text they belong
-to.  A rule's query intersects and joins those columns, and only the documents it
-leaves are searched with the pattern itself.  A pattern without any necessary trigram
+among alternatives.  The query is evaluated on each text while it is scanned, without an
+index, and only the documents it leaves are searched with the pattern itself.  A pattern without any necessary trigram
 is tried on every text.
 
 Everything runs as built-in column expressions inside the scan; nothing is shuffled.
@@ -97,7 +95,7 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 
 def may_match(lower_text: Column, pattern: str) -> Column:
-    """Whether the postings leave the document as a candidate for the pattern."""
+    """Whether the text has the trigrams that a match of the pattern needs."""
     def all_of(grams: frozenset[str]) -> Column:
         return reduce(and_, [F.contains(lower_text, F.lit(g)) for g in sorted(grams)])
 
