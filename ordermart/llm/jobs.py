@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
+    clustering,
     decontamination,
     licences,
+    mixing,
     near_duplicates,
     packing,
     quality_model,
@@ -19,6 +21,7 @@ from ordermart.llm import (
     secrets,
     site_lines,
     token_files,
+    whitening,
 )
 from ordermart.llm.scratch import new_folder
 
@@ -121,3 +124,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.min("quality").alias("form"), (1 - F.max("toxic")).alias("civility"))
     scored = quality_model.score_documents(_table(spark, folder, "documents"), judged)
     return scored.select("doc_id", "scores.*")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that gives every source its target."""
+    sized = _table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    m = F.col("mix")
+    return mixing.mix_sources(sized).select(
+        "doc_id", m["size"].alias("size"), m["source_size"].alias("source_size"), m["target"].alias("target"),
+        (m["size"] * m["copies"]).alias("taken"), m["finish"].alias("finish"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding and how closely it fits there."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in the four directions of greatest variance, at unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))  # null where the exact value exceeds 64 bits
