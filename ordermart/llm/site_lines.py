@@ -4,83 +4,103 @@ For each site, the number of different pages with a line is divided by the numbe
 its different pages.  A line above the limit goes from every page of that site, and
 stays on sites where it is rare.
 
-Pages of the same site with the same text count once, and so does a group of near
-copies, so a text that was copied many times is not taken for boilerplate.  A page is a
-near copy if most of a sample of its five-word phrases are on several pages of the site;
-the first of these phrases in hash order names its group.  Copies that lack this phrase
-take the next one, so a group has a few names at most, whatever its size.  A page that
-consists almost only of menus and notices is a near copy of others like it.
-
-Lines are compared by a 64-bit hash without outer
-blanks.  The lines found are few: on average each page has them all at most, so a site
-has no more than its lines per page divided by the limit.
+A text that was copied many times, with small changes, would look like boilerplate.  So
+pages are first judged by what is left of them without the frequent lines.  A page with
+words of its own is a different page, however long its menus are.  A page without them is
+a copy of others, and such copies count as one page.  Edited lines of a copy are not its
+own: most edits leave the beginning or the end of a line as it is on the other copies.
+
+Lines are compared by a 64-bit hash without outer blanks.  The lines found are few: on
+average each page has them all at most, so a site has no more than its lines per page
+divided by the limit.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.near_duplicates import ngram_sets
-from ordermart.llm.scratch import stored
-from ordermart.llm.text_arrays import text_chunks
+from ordermart.llm.scratch import discard, stored
 
-PHRASES = 64         # of a page that are compared, those with the smallest hashes
-COPIED_SHARE = 0.75  # of them that other pages have, from which a page is a near copy
+END_WORDS = 4     # at the beginning and at the end of a line, by which an edited line is known
+OWN_SHARE = 0.05  # of a page's words that make it different from others; a few edited lines are less
+SHORT_PAGE = 20   # words below which a page is never taken for an edited copy
+LINE, BEGINNING, END = range(3)
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
+def _key(site: Column, piece: Column, kind: int) -> Column:
+    """A hash of a line, or of one end of it, on a site; the last two bits tell the kind."""
+    return F.xxhash64(site, piece).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(kind))
 
 
-def _phrases(text: Column) -> Column:
-    """The smallest hashes of the five-word runs of a text, in order."""
-    def choose(column: pa.Array) -> pa.Array:
-        chosen, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-        for texts in text_chunks(column):
-            grams, first = ngram_sets(texts, 5)
-            n = np.diff(first)
-            chosen.append(grams[np.arange(len(grams)) - np.repeat(first[:-1], n) < PHRASES])
-            counts.append(np.minimum(n, PHRASES))
-        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chosen).view(np.int64)))
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
-    choose.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(choose, "array<long>").asNondeterministic()(text)
 
+def _distinct_pages(pages: DataFrame, site: str, text: str) -> DataFrame:
+    """``site``, ``page``, its number of ``words`` and its distinct ``lines``."""
+    s = F.col(site)
+    lines = F.filter(F.array_distinct(F.transform(F.split(text, "\n"), _trimmed)), lambda line: line != "")
+    keys = F.transform(lines, lambda line: F.struct(
+        _key(s, line, LINE).alias("line"),
+        _key(s, F.substring_index(line, " ", END_WORDS), BEGINNING).alias("beginning"),
+        _key(s, F.substring_index(line, " ", -END_WORDS), END).alias("end"),
+        (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words")))
+    every = pages.select(s.alias("site"), F.xxhash64(site, text).alias("page"), keys.alias("lines"))
+    return (every.groupBy("page").agg(F.first("site").alias("site"), F.first("lines").alias("lines"))
+            .withColumn("words", F.aggregate("lines", F.lit(0), lambda total, line: total + line["words"])))
 
-def _near_copies(pages: DataFrame, min_pages: int) -> DataFrame:
-    """``page`` and ``group`` of the pages that are near copies of others."""
-    phrases = pages.select("page", F.size("phrases").alias("n"), F.posexplode("phrases").alias("at", "phrase"), "site")
-    phrases = phrases.select("page", "n", "at", F.xxhash64("site", "phrase").alias("phrase"))
-    common = phrases.groupBy("phrase").count().where(F.col("count") >= max(2, min_pages / 2)).select("phrase")
-    return (phrases.join(stored(common, "common-phrases"), "phrase").groupBy("page", "n")
-            .agg(F.count(F.lit(1)).alias("copied"), F.min_by("phrase", "at").alias("group"))
-            .where(F.col("copied") >= COPIED_SHARE * F.col("n")).select("page", "group"))
+
+def _with_line(total: Column, share: float, min_pages: int) -> Column:
+    """How many pages must have a line: over ``share`` of them, and at least ``min_pages`` or,
+    on a small site, three and more than half."""
+    return F.greatest(F.floor(total * share) + 1, F.least(F.lit(min_pages), F.greatest(F.lit(3), F.floor(total / 2) + 1)))
+
+
+def _copies(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``page`` and ``group`` of the pages with hardly any words of their own.
+
+    The group is named by the page's rarest frequent line or end of a line.  Copies that lack
+    it take another, so a group has a few names at most, whatever its size."""
+    keys = F.explode(F.array("line.line", "line.beginning", "line.end")).alias("key")
+    known = (pages.select("page", F.posexplode("lines").alias("at", "line")).select("page", "at", "line.words", keys)
+             .join(frequent.select("key", "pages"), "key").groupBy("page", "at")
+             .agg(F.first("words").alias("words"), F.min(F.struct("pages", "key")).alias("rarest"))
+             .groupBy("page").agg(F.sum("words").alias("known"), F.min("rarest").alias("rarest")))
+    return (pages.select("site", "page", "words").join(known, "page")
+            .where((F.col("words") >= SHORT_PAGE) & (F.col("words") - F.col("known") <= OWN_SHARE * F.col("words")))
+            .select("site", "page", F.col("rarest.key").alias("group")))
 
 
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
                       max_share: float = 0.05, min_pages: int = 10) -> DataFrame:
     """``site`` and ``lines``, the hashes of the lines to remove there.
 
-    A line needs at least ``min_pages`` different pages, else every line of a small
-    site would be common.  Blank lines are never boilerplate.
+    A line needs ``min_pages`` different pages as well, else every line of a small site
+    would be common; on sites with fewer than twice as many pages, more than half of
+    them (and three) are enough.  Blank lines are never boilerplate.
     """
-    page = pages.select(F.col(site).alias("site"), F.xxhash64(site, text).alias("page"), _phrases(F.col(text)).alias("phrases"),
-                        F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.when(
-                            F.btrim(line, F.lit(" \t\r")) != "", _line_hash(line)))).alias("lines"))
-    page = stored(page.groupBy("page").agg(*[F.first(c).alias(c) for c in ("site", "phrases", "lines")]), "pages")
-    page = (page.select("site", "page", "lines").join(stored(_near_copies(page, min_pages), "near-copies"), "page", "left")
-            .select("site", F.coalesce("group", "page").alias("page"), "lines"))
-    lines = page.select("site", "page", F.explode("lines").alias("line")).where("line IS NOT NULL")
-    common = (lines.groupBy("site", "line").agg(F.count_distinct("page").alias("with_line"))
-              .where(F.col("with_line") >= min_pages))
-    totals = page.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    return (common.join(totals, common.site.eqNullSafe(totals.site)).drop(totals.site)
-            .where(F.col("with_line") / F.col("pages") > max_share)
-            .groupBy("site").agg(F.collect_set("line").alias("lines")))
+    page = stored(_distinct_pages(pages, site, text), "pages")
+    totals = stored(page.groupBy("site").agg(F.count(F.lit(1)).alias("total")), "page-totals")
+    keys = F.explode(F.flatten(F.array("lines.line", "lines.beginning", "lines.end"))).alias("key")
+    counted = page.select("site", keys).groupBy("key").agg(F.first("site").alias("site"), F.count(F.lit(1)).alias("pages"))
+    # Copies are looked for well below the limit: when they count as one page, the shares of other lines rise.
+    frequent = stored(counted.where("pages > 2").join(totals, counted["site"].eqNullSafe(totals["site"])).drop(totals["site"])
+                      .where(F.col("pages") > F.col("total") * max_share / 4).select("key", "site", "pages"), "frequent-lines")
+    copies = stored(_copies(page, frequent), "copies")
+
+    surplus = (page.select("page", F.explode("lines.line").alias("key")).join(copies.select("page", "group"), "page")
+               .groupBy("key").agg((F.count(F.lit(1)) - F.count_distinct("group")).alias("surplus")))
+    fewer = copies.groupBy("site").agg((F.count(F.lit(1)) - F.count_distinct("group")).alias("fewer"))
+    totals_left = (totals.join(fewer, totals["site"].eqNullSafe(fewer["site"]), "left").drop(fewer["site"])
+                   .select("site", (F.col("total") - F.coalesce("fewer", F.lit(0))).alias("total")))
+    lines = (frequent.where(F.col("key").bitwiseAND(F.lit(3)) == LINE).join(surplus, "key", "left")
+             .select("site", "key", (F.col("pages") - F.coalesce("surplus", F.lit(0))).alias("pages")))
+    found = stored(lines.join(totals_left, lines["site"].eqNullSafe(totals_left["site"])).drop(totals_left["site"])
+                   .where(F.col("pages") >= _with_line(F.col("total"), max_share, min_pages))
+                   .groupBy("site").agg(F.collect_list("key").alias("lines")), "boilerplate")
+    discard(page, totals, frequent, copies)
+    return found
 
 
 def remove_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
@@ -91,13 +111,13 @@ def remove_boilerplate(pages: DataFrame, site: str = "source", text: str = "text
     rows are treated alike, an empty table gives an empty one, and a column already
     named ``removed`` is replaced.
     """
-    found = stored(boilerplate_lines(pages, site, text, **limits), "boilerplate")
-    found = found.select(F.col("site").alias("_line_site"), F.col("lines").alias("_site_lines"))
-    parts = F.split(text, "\n")
-    stay = F.filter(parts, lambda line: ~F.array_contains("_site_lines", _line_hash(line)))
-    known = F.col("_site_lines").isNotNull() & F.col(text).isNotNull()
-    return (pages.join(found, pages[site].eqNullSafe(found["_line_site"]), "left")
-            .withColumn("_stay", F.when(known, stay))
-            .withColumn(removed, F.coalesce(F.size(parts) - F.size("_stay"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(known, F.array_join("_stay", "\n")).otherwise(F.col(text)))
-            .drop("_line_site", "_site_lines", "_stay"))
+    found = boilerplate_lines(pages, site, text, **limits)
+    rows = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"))
+    s, t = F.col("row")[site], F.col("row")[text]
+    parts = F.split(t, "\n")
+    stay = F.filter(parts, lambda line: ~F.array_contains("lines", _key(s, _trimmed(line), LINE)))
+    cleaned = (rows.join(found, s.eqNullSafe(found["site"]), "left")
+               .select("row", F.when(F.col("lines").isNotNull() & t.isNotNull(), stay).alias("stay")))
+    changed = {text: F.coalesce(F.array_join("stay", "\n"), t),
+               removed: F.coalesce(F.size(parts) - F.size("stay"), F.lit(0)).cast("long")}
+    return cleaned.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in dict.fromkeys([*pages.columns, removed])])

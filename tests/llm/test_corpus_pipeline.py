@@ -28,3 +28,13 @@ def test_each_stage_takes_effect(spark, texts, scratch_dir):
     assert set(seen[3]) == set(range(40))
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r.doc_id for r in packed} == set(range(40))
+
+
+def test_short_pages_with_a_long_menu_all_stay(spark, texts):
+    rng = random.Random(3)
+    menu = "\n".join(" ".join(f"m{rng.randrange(9000)}" for _ in range(20)) for _ in range(10))
+    own = [" ".join(f"w{rng.randrange(9000)}" for _ in range(25)) for _ in range(200)]
+    docs = texts([f"{menu}\n{t}" for t in own])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(own))

@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm.site_lines import remove_boilerplate
@@ -58,3 +59,23 @@ def test_near_copies_count_as_one_page(texts):
         values.append("\n".join(["home about contact", *map(" ".join, words)]))
     found = remove_boilerplate(texts(values)).collect()
     assert {r.doc_id: r.text for r in found} == {i: t.split("\n", 1)[1] for i, t in enumerate(values)}
+
+
+def words(rng, n):
+    return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+
+@pytest.mark.parametrize("pages, own", [(9, 30), (50, 40), (50, 60), (200, 25), (2000, 20)])
+def test_long_menus_go_and_short_pages_stay(texts, pages, own):
+    rng = random.Random(pages)
+    menu = [words(rng, 20) for _ in range(10)]
+    contents = [words(rng, own) for _ in range(pages)]
+    docs = texts(["\n".join([*menu, x]) for x in contents])
+    found = remove_boilerplate(docs.withColumn("lines", F.lit(1)).withColumn("stay", F.lit(1)).withColumn("row", F.lit(1)))
+    assert {r.doc_id: (r.text, r.lines_removed, r.lines, r.row) for r in found.collect()} == {
+        i: (x, 10, 1, 1) for i, x in enumerate(contents)}
+
+
+def test_a_very_small_site_keeps_its_lines(texts):
+    docs = texts(["about us\nfirst page", "about us\nsecond page"])
+    assert remove_boilerplate(docs).agg(F.sum("lines_removed")).first()[0] == 0
