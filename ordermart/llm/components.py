@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.scratch import stored
+from ordermart.llm.scratch import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,9 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 "node", F.coalesce("image", "component").alias("component")), "nodes")
         a = smallest.select(F.col("node").alias("a"), F.col("image").alias("a_image"))
         b = smallest.select(F.col("node").alias("b"), F.col("image").alias("b_image"))
-        edges = stored(edges.join(a, "a").join(b, "b").where("a_image <> b_image")
-                       .select(F.least("a_image", "b_image").alias("a"), F.greatest("a_image", "b_image").alias("b"))
-                       .distinct(), "edges")
+        before, edges = edges, stored(
+            edges.join(a, "a").join(b, "b").where("a_image <> b_image")
+            .select(F.least("a_image", "b_image").alias("a"), F.greatest("a_image", "b_image").alias("b"))
+            .distinct(), "edges")
+        discard(before)
     if nodes is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes

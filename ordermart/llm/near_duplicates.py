@@ -22,6 +22,9 @@ of little else.
 5. Links join into connected components.
 
 No pair is written out: a cell returns a tree of links, at most one for each member.
+
+What is joined with n-grams or texts grows with the corpus, so these joins always sort and
+merge: a table that is just small enough to broadcast would fill the memory of every executor.
 """
 
 from __future__ import annotations
@@ -233,7 +236,7 @@ def _links(members: DataFrame, sets: DataFrame, read, similarity: float) -> Data
              .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("set_id", "block", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "part"))
-    return (sets.select("set_id", "content").join(stored(cells, "cells"), "set_id")
+    return (sets.select("set_id", "content").join(stored(cells, "cells").hint("merge"), "set_id")
             .groupBy("block", "i", "j").applyInArrow(_join_cell(read, similarity), "a long, b long"))
 
 
@@ -261,12 +264,13 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
     shared = (elements.groupBy("element").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
                                                 F.min("smallest").alias("block"))
               .where("low < high").select("element", "block"))
-    members = stored(elements.join(stored(shared, "shared-elements"), "element").select("set_id", "block").distinct()
+    members = stored(elements.join(stored(shared, "shared-elements").hint("merge"), "element").select("set_id", "block").distinct()
                      .join(nodes.select("set_id", F.least("n", F.lit(SKETCH)).alias("n")), "set_id"), "blocks")
     clusters = connected_components(_links(members, nodes, _sketches, similarity / 3))
     chosen = stored(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "block")
                     .join(nodes.select("set_id", "row_key", "n"), "set_id"), "clusters")
-    sets = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).join(chosen.select("row_key", "set_id"), "row_key")
+    sets = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).join(
+        chosen.select("row_key", "set_id").hint("merge"), "row_key")
     links = _links(chosen.drop("row_key"), stored(sets.select("set_id", F.col("text").alias("content")), "candidates"),
                    _sets_of_texts(size), similarity)
 
