@@ -14,6 +14,7 @@ given different words share one with a probability of about 2**-60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,8 +93,18 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def _release_memory() -> None:
+    """Give back what earlier batches have freed: a Python worker lives as long as its
+    executor, and shares its memory with other workers and the JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The column in runs of whole texts of about ``max_bytes``; null reads as empty."""
+    _release_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
