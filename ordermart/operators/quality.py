@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order statuses accepted by the orders checks, compared exactly.
@@ -108,45 +108,59 @@ def _row_level_counts(df: DataFrame, spec: ModelChecks) -> list[tuple[str, str,
     return out
 
 
+def _counted(df: DataFrame, spec: ModelChecks) -> DataFrame:
+    """Results of all checks on the rows and values of one model, read once: ``r``, an array.
+
+    A grouping set for each column with a rule on its values gives how often each value
+    occurs, and the empty one gives the counts over all rows."""
+    keys = list(dict.fromkeys([*spec.unique, *spec.accepted_values]))
+    rows = _row_level_counts(df, spec)
+    aggregates = [F.count(F.lit(1)).alias("n"), *[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(rows)]]
+    if keys:
+        grouped = df.groupingSets([*[[F.col(c)] for c in keys], []], *keys).agg(F.grouping_id().alias("set"), *aggregates)
+    else:
+        grouped = df.agg(*aggregates).withColumn("set", F.lit(0))
+    every = (1 << len(keys)) - 1  # a bit is set for each column that a grouping set lacks
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("set") == every, F.col(name))), F.lit(0))
+
+    def values(column: str, rule: Column) -> Column:
+        own = every & ~(1 << (len(keys) - 1 - keys.index(column)))
+        return F.count_if((F.col("set") == own) & F.col(column).isNotNull() & rule)
+
+    found = [(c, name, total(f"c{i}")) for i, (c, name, _) in enumerate(rows)]
+    found += [(c, "unique", values(c, F.col("n") > 1)) for c in spec.unique]
+    found += [(c, "accepted_values", values(c, ~F.col(c).isin(*accepted))) for c, accepted in spec.accepted_values.items()]
+    one = grouped.agg(total("n").alias("model_rows"), *[x.alias(f"f{i}") for i, (_, _, x) in enumerate(found)])
+    return one.select("model_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("check_name"), F.col(f"f{i}").cast("long").alias("failures"))
+        for i, (c, name, _) in enumerate(found)])).alias("r"))
+
+
 def _model_report(models: dict[str, DataFrame], spec: ModelChecks) -> list[DataFrame]:
     df = models[spec.model]
-    parts: list[DataFrame] = []
-    counts = _row_level_counts(df, spec)
-    if counts:
-        agg = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(counts)])
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(col).alias("column_name"), F.lit(name).alias("check_name"),
-                     F.col(f"c{i}").cast("long").alias("failures"))
-            for i, (col, name, _) in enumerate(counts)]))
-        parts.append(agg.select(stacked.alias("r")).select(
-            F.lit(spec.model).alias("model"), "r.column_name", "r.check_name", "r.failures"))
-    for col in spec.unique:
-        parts.append(check_unique(df, col).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(spec.model).alias("model"), F.lit(col).alias("column_name"),
-            F.lit("unique").alias("check_name"), "failures"))
-    for col, values in spec.accepted_values.items():
-        parts.append(check_accepted_values(df, col, values).agg(
-            F.count(F.lit(1)).alias("failures")).select(
-            F.lit(spec.model).alias("model"), F.lit(col).alias("column_name"),
-            F.lit("accepted_values").alias("check_name"), "failures"))
+    model = F.lit(spec.model).alias("model")
+    parts = [_counted(df, spec).select(model, "r.*", "model_rows")]
     for col, (parent, parent_col) in spec.relationships.items():
-        parts.append(check_relationships(df, col, models[parent], parent_col).agg(
-            F.count(F.lit(1)).alias("failures")).select(
-            F.lit(spec.model).alias("model"), F.lit(col).alias("column_name"),
-            F.lit("relationships").alias("check_name"), "failures"))
+        parts.append(check_relationships(df, col, models[parent], parent_col).agg(F.count(F.lit(1)).alias("failures")).select(
+            model, F.lit(col).alias("column_name"), F.lit("relationships").alias("check_name"), "failures",
+            F.lit(None).cast("long").alias("model_rows")))
     return parts
 
 
-def quality_report(models: dict[str, DataFrame],
-                   suite: tuple[ModelChecks, ...] = SUITE) -> DataFrame:
-    """One row per declared check: (model, column_name, check_name, failures, passed)."""
+def quality_report(models: dict[str, DataFrame], suite: tuple[ModelChecks, ...] = SUITE,
+                   with_model_rows: bool = False) -> DataFrame:
+    """One row per declared check: (model, column_name, check_name, failures, passed), and
+    ``model_rows``, the number of rows of its model, if asked for."""
     parts = [p for spec in suite for p in _model_report(models, spec)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.select("model", "column_name", "check_name", F.col("failures").cast("long"),
-                       (F.col("failures") == 0).alias("passed"))
-            .orderBy("model", "column_name", "check_name"))
+    columns = ["model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")]
+    if with_model_rows:
+        columns.append(F.max("model_rows").over(Window.partitionBy("model")).alias("model_rows"))
+    return out.select(*columns).orderBy("model", "column_name", "check_name")
 
 
 class QualityCheckError(RuntimeError):

@@ -14,12 +14,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ordermart.operators import quality
 from ordermart.plans import staging
 from ordermart.plans.marts import fct_order_items, fct_orders
+from ordermart.plans.views import create_staging_views
 from ordermart.session import work_dir
 from ordermart.sources import sinks
+from ordermart.sources.exports import read_export
 from ordermart.sources.schemas import ORDERS
 from ordermart.sources.tables import STORED_NAMES, read_table
 
 RAW_DATABASE = "ordermart_raw"
+STAGING_DATABASE = "ordermart_staging"
 MARTS_DATABASE = "ordermart_marts"
 RAW_TABLES = ("orders", "order_items", "order_payments", "order_reviews", "customers",
               "sellers", "products", "geolocation", "category_translation")
@@ -129,6 +132,36 @@ def full_refresh(spark: SparkSession, folder: str, orders_by_day_path: str,
     return report
 
 
+def rebuild_marts_from_exports(spark: SparkSession, exports_folder: str, raw_database: str = RAW_DATABASE,
+                               staging_database: str = STAGING_DATABASE, marts_database: str = MARTS_DATABASE,
+                               fail_on_check_failure: bool = True) -> DataFrame:
+    """The whole monthly job from nine CSV exports to checked marts; returns the check report,
+    with the number of rows of each model.
+
+    Each export is typed and stored as Parquet under a catalog table, orders with a partition
+    for each purchase day.  The staging views are stored in the catalog and the facts built from them.
+    A missing export stops the job before it replaces anything.  Each table changes once its
+    new files are whole, so the job can be run again after a stop.  With ``fail_on_check_failure``
+    a failing check raises ``QualityCheckError`` after the marts are stored.
+    """
+    location = warehouse_location(spark)
+    exported = {name: read_export(spark, exports_folder, name) for name in RAW_TABLES}
+    for name, df in exported.items():
+        if name == "orders":
+            sinks.partitioned_table_load(df, raw_database, STORED_NAMES[name], location, "order_purchase_timestamp",
+                                         ["order_status"], date_col="order_purchase_date", tie_breaker="order_id")
+        else:
+            sinks.table_truncate_load(df, raw_database, STORED_NAMES[name], location)
+    create_staging_views(spark, raw_database, staging_database, location)
+    models = {name: sinks.source_table_scan(spark, staging_database, name) for name in staging.STAGING_MODELS}
+    facts = build_marts(spark, models, marts_database)
+    report = sinks.materialize_table(quality.quality_report({**models, **facts}, with_model_rows=True),
+                                     marts_database, "rebuild_report", location)
+    if fail_on_check_failure:
+        quality.assert_passed(report)
+    return report.orderBy("model", "column_name", "check_name")
+
+
 def _stored_report(spark: SparkSession, report: DataFrame, database: str) -> DataFrame:
     """Store the check report next to the marts so its figures are computed once."""
     return sinks.materialize_table(report, database, "check_report", warehouse_location(spark)).orderBy(

@@ -7,9 +7,11 @@ always declared, never inferred.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ordermart.functions.scalar import month_start, timestamp_to_date
 from ordermart.sources.schemas import SOURCES, TIMESTAMP_FORMAT
@@ -69,18 +71,59 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _version_path(database: str, name: str, location: str) -> str:
+    return f"{location.rstrip('/')}/{database}.db/{name}/version={time.time_ns():020d}"
+
+
+def switch_table(spark: SparkSession, database: str, name: str, path: str, schema: StructType,
+                 partition_by: str | None = None) -> None:
+    """Let the catalog table ``database.name`` stand for the finished files at ``path``.
+
+    A table with the same columns only gets the new location.  Otherwise, and for partitions,
+    which the catalog must know one by one, the new table is complete before it takes the name."""
+    ensure_database(spark, database, path.split(f"/{database}.db/")[0])
+    table = f"`{database}`.`{name}`"
+    if not partition_by and spark.catalog.tableExists(table) and spark.table(table).schema == schema \
+            and not any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        following = f"`{database}`.`{name}__next`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitions = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        spark.sql(f"DROP TABLE IF EXISTS {following}")
+        spark.sql(f"CREATE TABLE {following} ({columns}) USING parquet {partitions} LOCATION '{path}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {following} RECOVER PARTITIONS")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {following} RENAME TO {table}")
+    spark.catalog.refreshTable(table)
+
+
 def table_truncate_load(df: DataFrame, database: str, name: str, location: str) -> None:
     """Create or fully replace the catalog table ``database.name`` with ``df``.
 
-    The rows are files below ``location`` and the table is a name for them, so a
-    session with an empty catalog takes up the table where another one left it.
+    Each load writes a version of its own below ``location``, and the table changes to it once it
+    is whole: readers have the old rows until then, also after a load that stopped half-way.
+    Old versions stay.
     """
-    spark = df.sparkSession
-    path = f"{location.rstrip('/')}/{database}.db/{name}"
-    ensure_database(spark, database, location)
-    parquet_overwrite(df, path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
-    spark.catalog.refreshTable(f"`{database}`.`{name}`")
+    path = _version_path(database, name, location)
+    df.write.parquet(path)
+    switch_table(df.sparkSession, database, name, path, _nullable(df.schema))
+
+
+def partitioned_table_load(df: DataFrame, database: str, name: str, location: str, time_col: str,
+                           cluster_by: list[str], date_col: str, tie_breaker: str | None = None) -> None:
+    """The same for a table with a partition for each calendar day of ``time_col``, sorted by
+    ``cluster_by`` inside a day.  ``date_col`` is added as the last column."""
+    path = _version_path(database, name, location)
+    partitioned_clustered_load(df, path, time_col, cluster_by, date_col=date_col, tie_breaker=tie_breaker)
+    schema = StructType([*_nullable(df.schema).fields, StructField(date_col, DateType())])
+    switch_table(df.sparkSession, database, name, path, schema, partition_by=date_col)
+
+
+def _nullable(schema: StructType) -> StructType:
+    """As Parquet files return it."""
+    return StructType([StructField(f.name, f.dataType) for f in schema.fields])
 
 
 def source_table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
