@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import aggregates, quality
 from ordermart.plans import (
+    backlog,
     customers,
+    forecast,
     geo,
     landing_jobs,
     learning,
@@ -22,6 +24,7 @@ from ordermart.plans import (
     refresh,
     reports,
     sellers,
+    summaries,
 )
 from ordermart.plans.models import Models
 from ordermart.session import work_dir
@@ -402,6 +405,14 @@ def delivery_lanes(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.delivery_lanes(m.stg_order_items, m.stg_orders, m.stg_sellers, m.stg_customers)
 
 
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.order_backlog_by_day(_models(spark, folder).stg_orders)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.category_demand_forecast(_models(spark, folder).fct_order_items)
+
+
 # --- landing drop -------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,6 +461,14 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
                                       _models(spark, folder).orders)
 
 
+def refresh_report_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main reports after the landing drop, from summaries in which only its days are new."""
+    m, lake = _models(spark, folder), _lake(spark, folder, "summary-lake")
+    summaries.store_summaries(m, lake)
+    summaries.update_summaries(_lines(spark, folder), lake, m)
+    return summaries.summary_reports(spark, lake)
+
+
 # --- loading, publishing and the full refresh --------------------------------
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
