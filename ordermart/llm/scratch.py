@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.session import work_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -16,6 +17,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on pass about 4 MB of texts to Python at a time, unless the application sets a size.
+
+    A batch is held several times over by the executor and its Python worker, so batches of
+    long texts at Spark's default of 64 MB take hundreds of MB for each core."""
+    if not spark.sparkContext.getConf().contains(BATCH_BYTES):
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back: later steps neither compute it
     again nor depend on the executors that computed it.  Shuffle files of the write are
