@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import decontamination, near_duplicates, packing, repetition, site_lines
 from ordermart.llm.jobs import tokenizer_file
-from ordermart.llm.scratch import stored
+from ordermart.llm.scratch import small_batches, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are too short or mostly repeat themselves go."""
+    small_batches(spark)
     return repetition.drop_repetitive(docs)
 
 
@@ -31,17 +32,20 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies the first document stays."""
+    small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_test_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark go."""
+    small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What is left is packed into training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file())
 
 
