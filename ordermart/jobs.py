@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import aggregates, quality
 from ordermart.plans import (
     backlog,
+    baskets,
     customers,
     forecast,
     geo,
@@ -409,6 +410,12 @@ def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.order_backlog_by_day(_models(spark, folder).stg_orders)
 
 
+def category_sets_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return baskets.category_sets(baskets.categories_per_person(
+        m.stg_order_items, m.stg_orders, m.stg_customers, m.products, m.category_translation))
+
+
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.category_demand_forecast(_models(spark, folder).fct_order_items)
 

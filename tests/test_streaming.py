@@ -1,12 +1,13 @@
 """Streaming jobs reach the batch result, also across restarts and with
 input arriving in several files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.sources.schemas import ORDER_REVIEWS
+from ordermart.sources.schemas import ORDER_REVIEWS, ORDERS
 from ordermart.sources.tables import read_table, table_path
 from ordermart.streaming import jobs as stream_jobs
 
@@ -101,3 +102,27 @@ def test_registered_streams_see_tables_stored_as_folders(spark, odd, scratch_dir
     assert jobs.stream_review_dedup(spark, scratch_dir).count() == jobs.stream_review_dedup(spark, odd).count() > 0
     orders.limit(5).write.mode("append").parquet(table_path(scratch_dir, "orders"))
     assert sum(r.orders for r in jobs.stream_orders_by_status(spark, scratch_dir).collect()) == orders.count() + 5
+
+
+def test_unpaid_orders_are_reported_once_their_time_is_up(spark, scratch_dir):
+    start = dt.datetime(2023, 3, 1, 12)
+    folders = [os.path.join(scratch_dir, name) for name in ("orders", "payments", "out", "chk")]
+
+    def arrive(orders, payments):
+        rows = [(o, "c", None, start + dt.timedelta(hours=h), None, None, None, None) for o, h in orders]
+        spark.createDataFrame(rows, ORDERS).write.mode("append").parquet(folders[0])
+        rows = [(o, 1, "card", 1, v, start + dt.timedelta(hours=h)) for o, h, v in payments]
+        spark.createDataFrame(rows, stream_jobs.TIMED_PAYMENTS).write.mode("append").parquet(folders[1])
+        matched = stream_jobs.stream_match_payments(spark, *folders)
+        return sorted(((r.order_id, r.payment_value) for r in matched.collect()), key=str)
+
+    first = [("early", 5.0), ("twice", 1.0), ("twice", 2.0)]
+    assert arrive([("early", 0), ("twice", 0), ("late", 0), ("waits", 0), ("before", 5)],
+                  [("early", 48, 5.0), ("twice", 0, 1.0), ("twice", 3, 2.0), ("before", 4, 9.0), ("early", 1, -1.0),
+                   ("late", 49, 3.0)]) == first
+    # a payment from before the stop and one from after it; only one stream goes on, so nobody's time is up
+    assert arrive([("newer", 900)], [("waits", 47, 4.0)]) == sorted([*first, ("waits", 4.0)])
+    done = arrive([("newest", 900)], [("nobody", 900, 1.0)])
+    assert sorted(done, key=str) == sorted([*first, ("waits", 4.0), ("late", None), ("before", None)], key=str)
+    kept = spark.read.format("statestore").option("joinSide", "left").load(folders[3])
+    assert {r.value.order_id for r in kept.collect()} == {"newer", "newest"}
