@@ -23,6 +23,7 @@ from ordermart.plans import (
     products,
     profiling,
     refresh,
+    repair,
     reports,
     sellers,
     summaries,
@@ -507,6 +508,11 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                  fail_on_check_failure=False)
 
 
+def publish_clean_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.publish_clean_marts(_models(spark, folder), refresh.MARTS_DATABASE,
+                                      refresh.warehouse_location(spark))
+
+
 # --- streaming ----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:

@@ -75,6 +75,13 @@ def _version_path(database: str, name: str, location: str) -> str:
     return f"{location.rstrip('/')}/{database}.db/{name}/version={time.time_ns():020d}"
 
 
+def write_version(df: DataFrame, database: str, name: str, location: str) -> str:
+    """Write ``df`` as a new version of ``database.name``, which keeps its old one for now; returns the path."""
+    path = _version_path(database, name, location)
+    df.write.parquet(path)
+    return path
+
+
 def switch_table(spark: SparkSession, database: str, name: str, path: str, schema: StructType,
                  partition_by: str | None = None) -> None:
     """Let the catalog table ``database.name`` stand for the finished files at ``path``.
@@ -106,8 +113,7 @@ def table_truncate_load(df: DataFrame, database: str, name: str, location: str)
     is whole: readers have the old rows until then, also after a load that stopped half-way.
     Old versions stay.
     """
-    path = _version_path(database, name, location)
-    df.write.parquet(path)
+    path = write_version(df, database, name, location)
     switch_table(df.sparkSession, database, name, path, _nullable(df.schema))
 
 
