@@ -15,6 +15,7 @@ from ordermart.operators import aggregates, quality
 from ordermart.plans import (
     backlog,
     baskets,
+    coverage,
     customers,
     forecast,
     geo,
@@ -417,6 +418,12 @@ def category_sets_per_person(spark: SparkSession, folder: str) -> DataFrame:
         m.stg_order_items, m.stg_orders, m.stg_customers, m.products, m.category_translation))
 
 
+def nearest_seller_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return coverage.nearest_seller_by_category(m.stg_order_items, m.stg_orders, m.stg_customers,
+                                               m.stg_products, m.stg_sellers, m.geolocation)
+
+
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.category_demand_forecast(_models(spark, folder).fct_order_items)
 
