@@ -6,25 +6,28 @@ then passages that many documents quote bring together only documents that consi
 of little else.
 
 1. Documents with equal sets are one node from here on.
-2. An n-gram among the first ones of several nodes makes them candidates.  Of these
-   nodes, the smallest n-gram hash that any has names the block.  Near copies mostly
-   have it in common, so the dozens of n-grams that they share put them into one or
-   two blocks and not into one for each n-gram.
+2. An n-gram among the first ones of several nodes makes them candidates.  The smallest
+   n-gram hash of one of them, always the one with the smallest id, names the block.  Near
+   copies mostly have it in common, so the dozens of n-grams that they share put them into
+   a few blocks and not into one for each n-gram.
 3. Inside a block the sets are stored in a prefix tree, most common n-grams first.
    One walk over the tree compares all sets of the block: what a path has in common
    with each of them is counted once for all sets below it, and a subtree is left as
    soon as its path, or what remains of it, rules out the similarity for every set.
-   A block of many documents is dealt over cells that compare two parts of it each.
+   A block of many documents is dealt over cells that compare two parts of it each.  A set
+   is copied for each part of its block, so parts are as large as a task can hold; the task
+   compares them in tiles.
 4. That is done twice.  First with the ``SKETCH`` smallest hashes of each set, which
    is little to move, and with a third of the similarity: a similar pair fails that
    about once in 8 * 10**8 if one set contains the other.  What is joined forms a cluster, each set is in one
    at most, and only these texts are fetched and compared in full.
 5. Links join into connected components.
 
-No pair is written out: a cell returns a tree of links, at most one for each member.
+No pair is written out: a tile returns a tree of links, at most one for each member.
 
-What is joined with n-grams or texts grows with the corpus, so these joins always sort and
-merge: a table that is just small enough to broadcast would fill the memory of every executor.
+What is joined with texts grows with the corpus, so these joins always sort and merge: a table
+that is just small enough to broadcast would fill the memory of every executor.  Before such a
+join, ``marked`` leaves out the texts that it would drop, so that these are not moved.
 """
 
 from __future__ import annotations
@@ -32,16 +35,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
-from ordermart.llm.scratch import stored
+from ordermart.llm.scratch import discard, stored
 from ordermart.llm.text_arrays import Texts, mix, text_chunks, window_hashes, words
+from ordermart.operators.marks import marked
 
 SLOTS = 1 << 18        # of the frequency table, whatever the size of the corpus
-CELL_SETS = 512        # sets that one part of a large block has at most, about
+CELL_SETS = 8192       # sets that one part of a large block has at most, about
 CELL_ELEMENTS = 1 << 20
+TILE_SETS = 512        # sets of a part that are compared at a time
 MATRIX_BYTES = 1 << 25
 SKETCH = 64
 
@@ -69,33 +74,36 @@ def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
+def set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
+
+
 def set_sizes(text: Column, size: int) -> Column:
-    """A struct of ``n_shingles``, ``set_id``, a 64-bit hash of the whole set, ``smallest``,
-    its smallest element, and ``sketch``, 32 bits of each of the smallest elements."""
+    """A struct of ``n_shingles``, ``set_id`` and ``sketch``, 32 bits of each of the smallest elements."""
     def measure(column: pa.Array) -> pa.Array:
-        n, ids, smallest, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+        n, ids, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
         for texts in text_chunks(column):
             grams, first = ngram_sets(texts, size)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
             n.append(np.diff(first))
-            ids.append(mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)))
-            smallest.append(np.append(grams, np.uint64(0))[first[:-1]])  # the elements of a text are in order
+            ids.append(set_ids(grams, first))
             low = grams.astype(np.uint32)
             sketches += [low[a:min(a + SKETCH, b)].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64)),
-             pa.array(np.concatenate(smallest).view(np.int64)), pa.array(sketches, pa.binary())],
-            ["n_shingles", "set_id", "smallest", "sketch"])
+            [pa.array(np.concatenate(n)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(sketches, pa.binary())],
+            ["n_shingles", "set_id", "sketch"])
 
     measure.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(measure, "n_shingles long, set_id long, smallest long, sketch binary").asNondeterministic()(text)
+    return F.arrow_udf(measure, "n_shingles long, set_id long, sketch binary").asNondeterministic()(text)
 
 
 def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
-    """For each slot of n-gram hashes how far it exceeds the mean, in powers of two.
+    """For each slot of n-gram hashes how far it exceeds the usual count, in powers of two.
 
     Every text counts.  The table has a fixed size; any table gives a common order,
-    so collisions cost time at most, never a link."""
+    so collisions cost time at most, never a link.  Counts of rare n-grams spread by the
+    root of their sum: what exceeds that is frequent, however large the corpus."""
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -107,16 +115,17 @@ def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
     rows = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(SLOTS)
     total[rows["slot"].to_numpy(int)] = rows["n"].to_numpy(float)
-    mean = total.mean()
-    return np.ceil(np.log2(np.maximum(total - mean, 1) / (mean / 4 + 16)).clip(0)).astype(np.uint8)
+    usual = np.median(total)
+    return np.ceil(np.log2(np.maximum(total - usual, 1) / (4 * np.sqrt(usual) + 16)).clip(0)).astype(np.uint8)
 
 
 def first_elements(text: Column, size: int, similarity: float, classes: Broadcast) -> Column:
-    """The n-grams of which any set as similar as that must share one."""
+    """A struct of ``set_id`` and ``elements``, the n-grams of which any set as similar as that must share one."""
     def choose(column: pa.Array) -> pa.Array:
-        chosen, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        ids, chosen, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for texts in text_chunks(column):
             grams, first = ngram_sets(texts, size)
+            ids.append(set_ids(grams, first))
             n = np.diff(first)
             text = np.repeat(np.arange(len(n)), n)
             rank = (classes.value[grams >> np.uint64(46)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
@@ -125,10 +134,13 @@ def first_elements(text: Column, size: int, similarity: float, classes: Broadcas
             chosen.append(grams[np.arange(len(grams)) - first[:-1][text] < take[text]])
             counts.append(take)
         offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chosen).view(np.int64)))
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(ids).view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chosen).view(np.int64)))],
+            ["set_id", "elements"])
 
     choose.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(choose, "array<long>").asNondeterministic()(text)
+    return F.arrow_udf(choose, "set_id long, elements array<long>").asNondeterministic()(text)
 
 
 # --- the prefix tree ------------------------------------------------------------
@@ -216,10 +228,17 @@ def _join_cell(read, similarity: float):
         cell = cell.take(pa.array(at))
         sets = read(cell["content"])
         part = cell["part"].to_numpy()
-        one, other = (np.flatnonzero(part == cell[c][0].as_py()) for c in ("i", "j"))
-        label = linked(sets, one, other, similarity) if len(one) and len(other) else np.arange(len(ids))
-        joined = label != np.arange(len(ids))
-        return pa.table({"a": ids[joined], "b": ids[label[joined]]})
+        i, j = cell["i"][0].as_py(), cell["j"][0].as_py()
+        tiles = [np.split(at, range(TILE_SETS, len(at), TILE_SETS)) for at in (np.flatnonzero(part == i), np.flatnonzero(part == j))]
+        links = [np.zeros((0, 2), np.int64)]
+        for a, one in enumerate(tiles[0]):
+            for other in tiles[1][a if i == j else 0:]:
+                if len(one) and len(other):
+                    both = np.union1d(one, other)
+                    label = linked([sets[k] for k in both], np.searchsorted(both, one), np.searchsorted(both, other), similarity)
+                    links.append(np.stack([both, both[label]], 1)[label != np.arange(len(both))])
+        a, b = np.unique(np.concatenate(links), axis=0).T
+        return pa.table({"a": ids[a], "b": ids[b]})
     return join
 
 
@@ -252,34 +271,39 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sized = stored(texts.withColumn("set", set_sizes(F.col("text"), size)).select(
+    measured = stored(texts.withColumn("set", set_sizes(F.col("text"), size)).select(
         "doc_id", "set.n_shingles", "set.set_id", "set.sketch", F.xxhash64("doc_id", "text").alias("row_key")), "set-sizes")
-    nodes = stored(sized.where("n_shingles > 0").groupBy("set_id").agg(
+    nodes = stored(measured.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"),
         F.first("n_shingles").alias("n"), F.first("sketch").alias("content")), "sets")
+    sized = stored(measured.select("doc_id", "n_shingles", "set_id"), "documents")
+    discard(measured)
 
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), size))
-    elements = (texts.withColumn("set", set_sizes(F.col("text"), size))
-                .select("set.set_id", "set.smallest", F.explode(first_elements(F.col("text"), size, similarity, classes)).alias("element")))
-    shared = (elements.groupBy("element").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
-                                                F.min("smallest").alias("block"))
-              .where("low < high").select("element", "block"))
-    members = stored(elements.join(stored(shared, "shared-elements").hint("merge"), "element").select("set_id", "block").distinct()
-                     .join(nodes.select("set_id", F.least("n", F.lit(SKETCH)).alias("n")), "set_id"), "blocks")
+    same = Window.partitionBy("element")
+    shared = stored(texts.select(first_elements(F.col("text"), size, similarity, classes).alias("set"))
+                    .select("set.set_id", F.explode("set.elements").alias("element"))
+                    .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
+                    .where("low < high").select("set_id", "low").distinct(), "shared-elements")
+    blocks = nodes.select(F.col("set_id").alias("low"), F.substring("content", 1, 4).alias("block"))
+    members = stored(shared.join(blocks, "low").select("set_id", "block", F.lit(SKETCH).alias("n")).distinct(), "blocks")
+    discard(shared)
     clusters = connected_components(_links(members, nodes, _sketches, similarity / 3))
+    discard(members)
     chosen = stored(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "block")
                     .join(nodes.select("set_id", "row_key", "n"), "set_id"), "clusters")
-    sets = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).join(
+    sets = marked(texts.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key", chosen).where("marked").join(
         chosen.select("row_key", "set_id").hint("merge"), "row_key")
-    links = _links(chosen.drop("row_key"), stored(sets.select("set_id", F.col("text").alias("content")), "candidates"),
-                   _sets_of_texts(size), similarity)
+    candidates = stored(sets.select("set_id", F.col("text").alias("content")), "candidates")
+    links = _links(chosen.drop("row_key"), candidates, _sets_of_texts(size), similarity)
 
     component = connected_components(links)
+    discard(candidates)
     labelled = nodes.join(component, nodes.set_id == component.node, "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = stored(labelled.join(smallest, "component").select("set_id", "component_id"), "components")
-    return (sized.drop("sketch").join(named, "set_id", "left")
+    return (sized.join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
@@ -289,6 +313,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows with the same id are the same document and stay or go together; so are those
     without id, which stay if any of them is not linked to a document with one."""
     groups = similarity_components(docs, doc_id=doc_id, text=text, **options)
-    first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                   .select(F.col("doc_id").alias("_first")).distinct(), "first-documents")
-    return docs.join(first, docs[doc_id].eqNullSafe(first["_first"]), "left_semi")
+    groups = stored(groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("first")), "groups")
+    first = groups.where("first").select(F.col("doc_id").alias("_first")).distinct()
+    known = marked(docs.withColumn("_key", F.xxhash64(doc_id)), "_key",
+                   groups.where("NOT first").select(F.xxhash64("doc_id").alias("_key")))
+    doubtful = known.where("marked").select(*docs.columns)
+    return known.where("NOT marked").select(*docs.columns).unionByName(
+        doubtful.join(first, doubtful[doc_id].eqNullSafe(first["_first"]), "left_semi"))

@@ -84,3 +84,28 @@ def test_a_common_quote_does_not_make_sets_equal(texts):
     docs = texts(["to be or not 4675 w53573", "to be or not 4675 w211971"])
     rows = near_duplicates.similarity_components(docs).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 1)]
+
+
+def test_large_groups_are_compared_without_copying_their_sets(texts, monkeypatch):
+    real, rows = near_duplicates.stored, []
+
+    def counted(df, name):
+        table = real(df, name)
+        if name == "cells":
+            rows.append((table.count(), table.select("set_id", "block").distinct().count()))
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    values = list(family(random.Random(7), 60, 900, 0.02))
+    found = near_duplicates.similarity_components(texts(values)).collect()
+    expected = brute_components(list(brute_sets(values, 5)), 0.75)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
+    assert len(rows) == 2 and all(n == members > 512 for n, members in rows)
+
+
+def test_documents_without_copies_stay_where_they_are(texts):
+    docs = texts(["the same few words again", "other text", "the same few words again", None])
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 3]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union")  # only documents with marks take part in the exact join
