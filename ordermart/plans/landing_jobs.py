@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators.marks import marked
 from ordermart.plans.marts import fct_orders
 from ordermart.plans.staging import (
     stg_customers,
@@ -69,15 +70,20 @@ def quarantine_landing_drop(lines: DataFrame, path: str) -> DataFrame:
 
 def merge_orders(orders: DataFrame, landing_orders: DataFrame) -> DataFrame:
     """Upsert landing orders by order_id; the greatest (file_name,
-    record_line) wins and replaces every existing row with that id."""
+    record_line) wins and replaces every existing row with that id.
+
+    Orders that surely have no landed record are kept without being moved for the join."""
     newest = F.max(F.struct("file_name", "record_line",
                             *[F.col(c) for c in ORDER_COLUMNS if c != "order_id"]))
     winners = (landing_orders.where(F.col("order_id").isNotNull())
                .groupBy("order_id").agg(newest.alias("w"))
                .select("order_id", *[F.col(f"w.{c}").alias(c)
                                      for c in ORDER_COLUMNS if c != "order_id"]))
-    kept = orders.join(winners.select("order_id"), "order_id", "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(winners.select(*ORDER_COLUMNS))
+    key = F.xxhash64("order_id").alias("_key")
+    told = marked(orders.select("*", key), "_key", landing_orders.where(F.col("order_id").isNotNull()).select(key))
+    kept = told.where("marked").join(winners.select("order_id"), "order_id", "left_anti")
+    return (told.where("NOT marked").select(*ORDER_COLUMNS).unionByName(kept.select(*ORDER_COLUMNS))
+            .unionByName(winners.select(*ORDER_COLUMNS)))
 
 
 def landed(lines: DataFrame, lake: str, kind: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.functions.scalar import month_start
+from ordermart.operators.joins import join_item_order, join_item_product, join_item_seller
+from ordermart.operators.marks import marked
 from ordermart.plans import landing_jobs
 from ordermart.plans.landing_jobs import landed, merge_orders, newest, publish
 from ordermart.plans.marts import fct_order_items, fct_orders
@@ -56,14 +58,20 @@ def _changed_days(lines: DataFrame, records: DataFrame, models: Models, merged:
     """The purchase days that a drop can change, and whether item lines without order can change.
 
     These are the days of every version that the drop's orders have had.  At most one row for
-    each day of the calendar reaches the driver."""
+    each day of the calendar reaches the driver, and only rows that can belong to these orders
+    are moved."""
     ids = (landing.typed_landing_orders(lines).select("order_id").where("order_id IS NOT NULL").distinct())
+    key = F.xxhash64("order_id").alias("_key")
+
+    def near(rows: DataFrame) -> DataFrame:
+        return marked(rows.select("*", key), "_key", ids.select(key)).where("marked").drop("_key", "marked")
+
     versions = models.orders.select("order_id", "order_purchase_timestamp").unionByName(
         records.select("order_id", "order_purchase_timestamp"))
-    days = [r[0] for r in versions.join(ids, "order_id", "left_semi").select(
+    days = [r[0] for r in near(versions).join(ids, "order_id", "left_semi").select(
         F.to_date("order_purchase_timestamp")).distinct().collect()]
-    lines_of_drop = models.stg_order_items.select("order_id").join(ids, "order_id", "left_semi")
-    found_or_lost = [lines_of_drop.join(staged.select("order_id"), "order_id", "left_anti")
+    lines_of_drop = near(models.stg_order_items.select("order_id")).join(ids, "order_id", "left_semi")
+    found_or_lost = [lines_of_drop.join(near(staged.select("order_id")), "order_id", "left_anti")
                      for staged in (models.stg_orders, merged)]
     return days, not found_or_lost[0].unionByName(found_or_lost[1]).isEmpty()
 
@@ -83,11 +91,9 @@ def update_summaries(lines: DataFrame, lake: str, models: Models) -> list:
     orders = merged.where(_on(days))
     order_part = order_summary(fct_orders(orders, models.stg_customers, models.stg_order_payments, models.stg_order_reviews))
     item_days = [*days, None] if without_order and None not in days else days
-    dated = merged.where(_on(item_days))
-    items = models.stg_order_items.join(dated.select("order_id"), "order_id", "left_semi")
-    if None in item_days:  # lines without order have no purchase day either
-        items = items.unionByName(models.stg_order_items.join(merged.select("order_id"), "order_id", "left_anti"))
-    item_rows = fct_order_items(items, models.stg_products, models.stg_sellers, dated)
+    # the order comes first: it tells the day, and only lines of changed days go on (none has no day)
+    items = join_item_order(models.stg_order_items, merged).where(_on(item_days))
+    item_rows = join_item_product(join_item_seller(items, models.stg_sellers), models.stg_products)
 
     for name, part, changed in (("order_summary", order_part, days), ("item_summary", item_summary(item_rows), item_days)):
         path = f"{lake}/{name}"
