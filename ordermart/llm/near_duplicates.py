@@ -9,14 +9,16 @@ of little else.
 2. An n-gram among the first ones of several nodes makes them candidates.  The smallest
    n-gram hash of one of them, always the one with the smallest id, names the block.  Near
    copies mostly have it in common, so the dozens of n-grams that they share put them into
-   a few blocks and not into one for each n-gram.
+   a few blocks and not into one for each n-gram.  In a large corpus the n-grams take turns
+   by hash: moving them takes most of the disk, and reading the texts again takes none.
 3. Inside a block the sets are stored in a prefix tree, most common n-grams first.
    One walk over the tree compares all sets of the block: what a path has in common
    with each of them is counted once for all sets below it, and a subtree is left as
    soon as its path, or what remains of it, rules out the similarity for every set.
    A block of many documents is dealt over cells that compare two parts of it each.  A set
    is copied for each part of its block, so parts are as large as a task can hold; the task
-   compares them in tiles.
+   compares them in tiles.  Cells that would copy too much at once take turns: only the
+   copies of one turn are on disk, however large the blocks and however many a set is in.
 4. That is done twice.  First with the ``SKETCH`` smallest hashes of each set, which
    is little to move, and with a third of the similarity: a similar pair fails that
    about once in 8 * 10**8 if one set contains the other.  What is joined forms a cluster, each set is in one
@@ -32,6 +34,9 @@ join, ``marked`` leaves out the texts that it would drop, so that these are not
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -47,6 +52,9 @@ SLOTS = 1 << 18        # of the frequency table, whatever the size of the corpus
 CELL_SETS = 8192       # sets that one part of a large block has at most, about
 CELL_ELEMENTS = 1 << 20
 TILE_SETS = 512        # sets of a part that are compared at a time
+TURN_ELEMENTS = 1 << 26  # that are moved at a time, about,
+TURN_SHARE = 0.5         # or this share of all elements of the corpus if that is more
+ROW_ELEMENTS = 4         # an n-gram in a row of its own takes as much as so many in a text
 MATRIX_BYTES = 1 << 25
 SKETCH = 64
 
@@ -244,19 +252,33 @@ def _join_cell(read, similarity: float):
 
 # --- the corpus -----------------------------------------------------------------
 
-def _links(members: DataFrame, sets: DataFrame, read, similarity: float) -> DataFrame:
+def _turns(moved: float, n_elements: int) -> int:
+    """In how many turns ``moved`` elements go if the corpus has ``n_elements``."""
+    return max(1, math.ceil(moved / max(TURN_ELEMENTS, TURN_SHARE * n_elements)))
+
+
+def _links(members: DataFrame, contents, read, similarity: float, n_elements: int) -> DataFrame:
     """Compare the sets of each block and return joined ones as ``a``, ``b``.
 
-    ``members`` has ``set_id``, ``block`` and ``n``; ``sets`` has ``set_id`` and its ``content``,
-    from which ``read`` makes the elements."""
-    parts = members.groupBy("block").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_ELEMENTS)).cast("int").alias("parts"))
-    cells = (members.join(stored(parts, "parts"), "block")
-             .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("set_id", "block", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "part"))
-    return (sets.select("set_id", "content").join(stored(cells, "cells").hint("merge"), "set_id")
-            .groupBy("block", "i", "j").applyInArrow(_join_cell(read, similarity), "a long, b long"))
+    ``members`` has ``set_id``, ``block``, ``n`` and what ``contents`` needs to add the ``content``
+    of each set, from which ``read`` makes the elements.  The corpus has ``n_elements`` in all."""
+    parts = stored(members.groupBy("block").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_ELEMENTS)).cast("int").alias("parts")), "parts")
+    dealt = members.join(parts, "block")
+    copied = dealt.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
+    turns = _turns(copied, n_elements)
+    links = []
+    for turn in range(turns):
+        cells = stored(dealt.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+                       .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                       .withColumn("i", F.least("part", "with")).withColumn("j", F.greatest("part", "with"))
+                       .where(F.pmod(F.xxhash64("block", "i", "j"), F.lit(turns)) == turn)
+                       .drop("n", "parts", "with"), "cells")
+        links.append(stored(contents(cells).select("set_id", "content", "block", "i", "j", "part").groupBy("block", "i", "j")
+                            .applyInArrow(_join_cell(read, similarity), "a long, b long"), "links"))
+        discard(cells)
+    discard(parts)
+    return reduce(DataFrame.unionByName, links)
 
 
 def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.75, doc_id: str = "doc_id",
@@ -281,24 +303,30 @@ def similarity_components(docs: DataFrame, size: int = 5, similarity: float = 0.
 
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), size))
     same = Window.partitionBy("element")
-    shared = stored(texts.select(first_elements(F.col("text"), size, similarity, classes).alias("set"))
-                    .select("set.set_id", F.explode("set.elements").alias("element"))
-                    .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
-                    .where("low < high").select("set_id", "low").distinct(), "shared-elements")
+    elements = (texts.select(first_elements(F.col("text"), size, similarity, classes).alias("set"))
+                .select("set.set_id", F.explode("set.elements").alias("element")))
+    n_elements = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    turns = _turns(ROW_ELEMENTS * (1 - similarity) * n_elements, n_elements)
+    shared = [stored(elements.where(F.pmod("element", F.lit(turns)) == turn)
+                     .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
+                     .where("low < high").select("set_id", "low").distinct(), "shared-elements") for turn in range(turns)]
     blocks = nodes.select(F.col("set_id").alias("low"), F.substring("content", 1, 4).alias("block"))
-    members = stored(shared.join(blocks, "low").select("set_id", "block", F.lit(SKETCH).alias("n")).distinct(), "blocks")
-    discard(shared)
-    clusters = connected_components(_links(members, nodes, _sketches, similarity / 3))
+    members = stored(reduce(DataFrame.unionByName, shared).join(blocks, "low")
+                     .select("set_id", "block", F.lit(SKETCH).alias("n")).distinct(), "blocks")
+    discard(*shared)
+
+    def with_sketches(cells: DataFrame) -> DataFrame:
+        return nodes.select("set_id", "content").join(cells.hint("merge"), "set_id")
+
+    def with_texts(cells: DataFrame) -> DataFrame:
+        wanted = marked(texts.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key", cells).where("marked")
+        return wanted.select("row_key", F.col("text").alias("content")).join(cells.hint("merge"), "row_key")
+
+    clusters = connected_components(_links(members, with_sketches, _sketches, similarity / 3, n_elements))
     discard(members)
     chosen = stored(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "block")
                     .join(nodes.select("set_id", "row_key", "n"), "set_id"), "clusters")
-    sets = marked(texts.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key", chosen).where("marked").join(
-        chosen.select("row_key", "set_id").hint("merge"), "row_key")
-    candidates = stored(sets.select("set_id", F.col("text").alias("content")), "candidates")
-    links = _links(chosen.drop("row_key"), candidates, _sets_of_texts(size), similarity)
-
-    component = connected_components(links)
-    discard(candidates)
+    component = connected_components(_links(chosen, with_texts, _sets_of_texts(size), similarity, n_elements))
     labelled = nodes.join(component, nodes.set_id == component.node, "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))

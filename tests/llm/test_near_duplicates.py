@@ -103,6 +103,27 @@ def test_large_groups_are_compared_without_copying_their_sets(texts, monkeypatch
     assert len(rows) == 2 and all(n == members > 512 for n, members in rows)
 
 
+def test_what_is_moved_takes_turns(texts, monkeypatch):
+    real, copied, names = near_duplicates.stored, [], []
+
+    def counted(df, name):
+        table = real(df, name)
+        names.append(name)
+        if name == "cells":
+            copied.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(near_duplicates, "CELL_SETS", 50)
+    monkeypatch.setattr(near_duplicates, "TURN_ELEMENTS", 1 << 10, raising=False)
+    values = list(family(random.Random(8), 120, 120, 0.01))
+    found = near_duplicates.similarity_components(texts(values)).collect()
+    expected = brute_components(list(brute_sets(values, 5)), 0.75)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
+    assert sum(copied) > 3 * len(values) and max(copied) < 2 * len(values)
+    assert names.count("shared-elements") > 1
+
+
 def test_documents_without_copies_stay_where_they_are(texts):
     docs = texts(["the same few words again", "other text", "the same few words again", None])
     left = near_duplicates.drop_near_duplicates(docs)
